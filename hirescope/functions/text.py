@@ -16,7 +16,7 @@ _LEADING_OR_TRAILING_SPACE = r"(?U)^\s+|\s+\z"
 _ONLY_SPACE = r"(?U)^\s*\z"
 # Headline "title, company": split at the last comma that is followed by at
 # least one character and no further comma.
-_TITLE_COMPANY = r"(?s)^(.*),([^,]+)$"
+_TITLE_COMPANY = r"(?s)^(.*),([^,]+)\z"
 # Location span of a feed summary snippet: the exact class attribute, any
 # other attributes, and text content without child tags.
 _LOCATION_SPAN = r'<span\s[^>]*?class="jix_robotjob--area"[^>]*>([^<]+)</span>'

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import text as tx
-from hirescope.operators import matching, star
+from hirescope.operators import conform, matching, star
 from hirescope.operators.matching import UNKNOWN
 from hirescope.sources.tables import FEED_SOURCE, SEARCH_SOURCE
 
@@ -209,3 +209,84 @@ def approx_distinct_companies_by_month(search: DataFrame, rsd: float = 0.01) ->
     keyed = search.select(F.trunc("scrapedAt", "month").alias("month"), key.alias("k"))
     return (keyed.filter(F.col("k").isNotNull() & (F.col("k") != ""))
             .groupBy("month").agg(F.approx_count_distinct("k", rsd).alias("companies")))
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Reference SQL over the raw tables registered as DuckDB views.
+
+_KEYS = "count(DISTINCT {k}) + max(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END)"
+_SIGHTINGS = """
+SELECT 'jobfeed.example' AS source, id AS job_key, scrapedAt AS day FROM raw_feed
+UNION ALL
+SELECT 'searchapi.example', job_id, scrapedAt FROM raw_search
+"""
+
+DAILY_SIGHTING_COUNTS_SQL = f"""
+WITH s AS ({_SIGHTINGS}),
+firsts AS (SELECT source, job_key, min(day) AS first_day FROM s GROUP BY ALL)
+SELECT s.source, s.day, count(*) AS sightings, {_KEYS.format(k="s.job_key")} AS jobs,
+       count(DISTINCT CASE WHEN s.day = f.first_day THEN coalesce(s.job_key, '<null>') END) AS new_jobs
+FROM s JOIN firsts f ON s.source = f.source AND s.job_key IS NOT DISTINCT FROM f.job_key
+GROUP BY s.source, s.day
+"""
+
+JOB_LIFETIMES_SQL = f"""
+SELECT source, job_key AS job_id, min(day) AS first_seen, max(day) AS last_seen,
+       count(DISTINCT day) AS days_seen, CAST(max(day) - min(day) + 1 AS BIGINT) AS span_days
+FROM ({_SIGHTINGS})
+GROUP BY source, job_key
+"""
+
+
+def _quality_sql(table: str, source: str, key: str, missing: str) -> str:
+    return f"""
+SELECT '{source}' AS source, count(*) AS rows, {_KEYS.format(k=key)} AS distinct_jobs,
+       count(*) FILTER (WHERE {missing}) AS missing_id_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+       (SELECT count(*) FROM (
+            SELECT d.{key} FROM (SELECT DISTINCT * FROM {table}) d
+            JOIN (SELECT {key}, max(scrapedAt) AS m FROM {table} GROUP BY {key}) n
+              ON d.{key} IS NOT DISTINCT FROM n.{key} AND d.scrapedAt = n.m
+            GROUP BY d.{key} HAVING count(*) >= 2)) AS tied_jobs,
+       min(scrapedAt) AS first_day, max(scrapedAt) AS last_day
+FROM {table}
+"""
+
+
+RAW_QUALITY_REPORT_SQL = (
+    _quality_sql("raw_feed", FEED_SOURCE, "id", "id IS NULL")
+    + " UNION ALL "
+    + _quality_sql("raw_search", SEARCH_SOURCE, "job_id", "job_id = 'id_'")
+)
+
+DAILY_CHANGE_COUNTS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT job_id, scraped_at AS day FROM ({conform.NORMALIZE_LISTINGS_SQL})),
+firsts AS (SELECT job_id, min(day) AS first_day FROM pairs GROUP BY job_id)
+SELECT p.day, count(*) AS jobs, count(*) FILTER (WHERE p.day = f.first_day) AS inserts,
+       count(*) FILTER (WHERE p.day > f.first_day) AS updates
+FROM pairs p JOIN firsts f ON p.job_id IS NOT DISTINCT FROM f.job_id
+GROUP BY p.day
+"""
+
+TOP_APPLY_HOSTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY jobs DESC, domain) AS BIGINT) AS rank, domain, jobs
+FROM (SELECT domain, count(*) AS jobs
+      FROM (SELECT DISTINCT job_id, unnest(job_details_domain) AS domain FROM ({conform.LATEST_PER_JOB_SQL}))
+      GROUP BY domain ORDER BY jobs DESC, domain LIMIT 20)
+"""
+
+def _collapse(x: str) -> str:
+    return conform.duckdb_trim(f"regexp_replace({x}, '{conform.DUCKDB_WHITE_SPACE}+', ' ', 'g')")
+
+
+CROSS_SOURCE_MATCHES_SQL = f"""
+SELECT title_key, company_key,
+       count(*) FILTER (WHERE scraped_from = '{FEED_SOURCE}') AS feed_jobs,
+       count(*) FILTER (WHERE scraped_from = '{SEARCH_SOURCE}') AS search_jobs
+FROM (SELECT {_collapse("title")} AS title_key,
+             {_collapse("company_name")} AS company_key, scraped_from
+      FROM ({conform.LATEST_PER_JOB_SQL}))
+WHERE title_key <> '' AND company_key <> ''
+GROUP BY ALL
+HAVING feed_jobs > 0 AND search_jobs > 0
+"""

@@ -203,3 +203,15 @@ def best_rule_match(listings: DataFrame, roles: DataFrame, levels: DataFrame) ->
                 b["rule_id"].alias("rule_id"), b["rule_name"].alias("rule_name"))))
     return (listings.select("job_id", F.explode(F.array_compact(F.array(*parts))).alias("m"))
             .select("job_id", "m.rule_set", "m.field", "m.rule_id", "m.rule_name"))
+
+
+# ---------------------------------------------------------------- DuckDB oracle
+
+RULE_TABLES_SQL = """
+SELECT 'role' AS rule_set, CAST(role_id AS BIGINT) AS rule_id, role_name AS name, pattern FROM role_rules
+UNION ALL SELECT 'level', CAST(level_id AS BIGINT), level_name, pattern FROM level_rules
+UNION ALL SELECT 'language', NULL, language_name, pattern FROM language_rules
+UNION ALL SELECT 'framework', NULL, framework_name, pattern FROM framework_rules
+UNION ALL SELECT 'database', NULL, db_name, pattern FROM database_rules
+UNION ALL SELECT 'skill', NULL, skill_name, pattern FROM skill_rules
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions import text as tx
+from hirescope.operators.conform import LATEST_PER_JOB_SQL, duckdb_trim
 from hirescope.operators.ids import bounded_broadcast, dense_ids
 from hirescope.operators.matching import UNKNOWN
 
@@ -202,3 +203,25 @@ def technology_demand(exploded: DataFrame) -> DataFrame:
     """
     known = exploded.filter(F.col("technology").isNotNull() & (F.col("technology") != UNKNOWN))
     return known.groupBy("role_name", "technology_type", "technology").agg(F.count(F.lit(1)).alias("jobs"))
+
+
+# ---------------------------------------------------------------- DuckDB oracles
+# Reference SQL over the raw tables registered as DuckDB views; these tables
+# do not depend on the rule patterns, so DuckDB can state them exactly.
+
+COMPANY_POSTINGS_SQL = f"""
+SELECT {duckdb_trim("lower(company_name)")} AS company_name, count(*) AS postings
+FROM ({LATEST_PER_JOB_SQL})
+WHERE company_name IS NOT NULL AND company_name <> ''
+GROUP BY 1
+"""
+
+DIM_COMPANIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY company_name) AS BIGINT) AS company_id, company_name
+FROM (SELECT DISTINCT company_name FROM ({COMPANY_POSTINGS_SQL}))
+"""
+
+DIM_DOMAINS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY domain) AS BIGINT) AS domain_id, domain
+FROM (SELECT DISTINCT unnest(job_details_domain) AS domain FROM ({LATEST_PER_JOB_SQL}))
+"""
