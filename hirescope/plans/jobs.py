@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hirescope import workspace
 from hirescope.functions import text as tx
 from hirescope.operators import analytics, conform, enrich, matching, star, vocabulary
-from hirescope.plans import warehouse
+from hirescope.plans import pipelines, warehouse
+from hirescope.sources import payloads
 from hirescope.sources.tables import read_raw, read_rules, read_table
 
 
@@ -283,3 +284,46 @@ def daily_change_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_companies_by_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_distinct_companies_by_month(read_table(spark, root, "raw_search"))
 
+
+
+# ---------------------------------------------------------------- stored payloads
+
+def feed_items(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.feed_items(read_table(spark, root, "feed_pages"))
+
+
+def detail_links(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.detail_links(read_table(spark, root, "html_pages"))
+
+
+def article_html(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.article_html(read_table(spark, root, "html_pages"))
+
+
+def feed_records(spark: SparkSession, root: str, run_date: str = "2025-01-02") -> DataFrame:
+    return pipelines.feed_day_records(
+        read_table(spark, root, "feed_pages"), read_table(spark, root, "html_pages"), run_date)
+
+
+def search_results(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.search_results(read_table(spark, root, "search_responses"))
+
+
+def search_records(spark: SparkSession, root: str, run_date: str = "2025-01-02") -> DataFrame:
+    return pipelines.search_day_records(read_table(spark, root, "search_responses"), run_date)
+
+
+def extract_feed_day(spark: SparkSession, root: str, run_date: str = "2025-01-02",
+                     landing_root: str | None = None) -> DataFrame:
+    """Feed extraction for one day into a landing folder; returns the file read back."""
+    return pipelines.extract_feed_day(
+        spark, read_table(spark, root, "feed_pages"), read_table(spark, root, "html_pages"), run_date,
+        landing_root or workspace.new_folder(spark, "landing"))
+
+
+def extract_search_day(spark: SparkSession, root: str, run_date: str = "2025-01-02",
+                       landing_root: str | None = None) -> DataFrame:
+    """Search extraction for one day into a landing folder; returns the file read back."""
+    return pipelines.extract_search_day(
+        spark, read_table(spark, root, "search_responses"), run_date,
+        landing_root or workspace.new_folder(spark, "landing"))
