@@ -31,19 +31,21 @@ def enrich_latest(latest: DataFrame, rules: RuleSet) -> DataFrame:
     per-table operators, which match them with a broadcast theta join.
     """
     try:
-        folded = collect_rule_sets({
-            "role": (rules.roles, "role_name", "role_id"),
-            "level": (rules.levels, "level_name", "level_id"),
-            "language": (rules.languages, "language_name", None),
-            "framework": (rules.frameworks, "framework_name", None),
-            "database": (rules.databases, "db_name", None),
-            "skill": (rules.skills, "skill_name", None),
-        })
+        columns = rules.folded(_enrichment_columns)
     except TooManyRules:
         return _enrich_per_table(latest, rules)
+    return latest.select(*conform.CANONICAL_COLUMNS, *columns)
+
+
+def _enrichment_columns(rules: RuleSet) -> list:
+    """The classification, flag and tag columns, built once per rule set.
+
+    Column expressions are unresolved, so the same list serves every
+    DataFrame enriched with these rules (a daily replay builds it once).
+    """
+    folded = _read_rule_sets(rules)
     title, desc = F.col("title"), F.col("description")
-    return latest.select(
-        *conform.CANONICAL_COLUMNS,
+    return [
         *matching.classify_columns(title, desc, folded["role"], "role_id", "role_name"),
         *matching.classify_columns(title, desc, folded["level"], "level_id", "level_name"),
         tx.remote_flag("title", "location", "description").alias("remote_friendly"),
@@ -51,7 +53,18 @@ def enrich_latest(latest: DataFrame, rules: RuleSet) -> DataFrame:
         tag_array(desc, folded["framework"]).alias("frameworks"),
         tag_array(desc, folded["database"]).alias("databases"),
         tag_array(desc, folded["skill"]).alias("skills"),
-    )
+    ]
+
+
+def _read_rule_sets(rules: RuleSet) -> dict:
+    return collect_rule_sets({
+        "role": (rules.roles, "role_name", "role_id"),
+        "level": (rules.levels, "level_name", "level_id"),
+        "language": (rules.languages, "language_name", None),
+        "framework": (rules.frameworks, "framework_name", None),
+        "database": (rules.databases, "db_name", None),
+        "skill": (rules.skills, "skill_name", None),
+    })
 
 
 def _enrich_per_table(latest: DataFrame, rules: RuleSet) -> DataFrame:

@@ -29,15 +29,27 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Sets up to this many rows are numbered in one task (after a size check);
+# larger ones use the distributed numbering below.
+SMALL_SET_ROWS = 200_000
+
+
 def dense_ids(df: DataFrame, order: list[str | Column], id_col: str,
-              start: Column | int = 1) -> DataFrame:
+              start: int = 1, small_rows: int = SMALL_SET_ROWS) -> DataFrame:
     """Add ``id_col``: ``start``, ``start+1``, ... in ``order`` (ascending).
 
     ``order`` must make rows unique for the ids to be deterministic.
-    ``start`` may be a column of a one-row frame crossed in by the caller,
-    or a literal.
+    ``small_rows`` is the size up to which one ordered task numbers the rows
+    (checked with a bounded count); pass -1 when the caller has already
+    proven the input that small, or 0 to always number across the cluster.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    start_col = F.lit(start) if isinstance(start, int) else start
+    if small_rows < 0 or (small_rows > 0 and df.limit(small_rows + 1).count() <= small_rows):
+        # A proven-small set: one ordered task is cheaper than a checkpoint,
+        # and a total order keeps the numbering deterministic.
+        rank = F.row_number().over(Window.orderBy(*cols))
+        return df.withColumn(id_col, (rank - 1 + start_col).cast("bigint"))
     ranged = workspace.checkpoint(df.repartitionByRange(*cols).sortWithinPartitions(*cols))
     marked = ranged.withColumn("_mono", F.monotonically_increasing_id())
     marked = marked.withColumn("_part", F.shiftright("_mono", 33)).withColumn(
@@ -47,7 +59,6 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str,
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, ["_off"])
-    start_col = F.lit(start) if isinstance(start, int) else start
     out = marked.join(F.broadcast(offsets), "_part").withColumn(
         id_col, (F.col("_off") + F.col("_pos") + start_col).cast("bigint"))
     return out.drop("_mono", "_part", "_pos", "_off")

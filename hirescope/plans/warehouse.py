@@ -13,9 +13,11 @@ it reads, and a retry of the same date is repeatable.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,9 +38,11 @@ class Warehouse:
     technologies: DataFrame
     job_details_domains: DataFrame
     job_technologies: DataFrame
+    # Largest surrogate id per dimension when known (recorded at save time).
+    max_ids: dict | None = None
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in STORED_TABLES}
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,8 @@ TABLE_SCHEMAS = {
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse with no rows, as the starting point of a replay."""
-    return Warehouse(**{name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()})
+    tables = {name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()}
+    return Warehouse(**tables, max_ids={name: 0 for name in DIMENSION_IDS})
 
 
 # ---------------------------------------------------------------- building
@@ -128,20 +133,29 @@ def _write(df: DataFrame, path: str, name: str) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
+DIMENSION_IDS = {"companies": "company_id", "domains": "domain_id", "technologies": "tech_id"}
+
+
 def save_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> Warehouse:
     """Write every table under ``root`` (replacing it whole) and read them back.
 
-    The enriched table is written first and the other tables are computed
-    from the copy read back, so the enrichment runs once.
+    Each dimension's largest id is observed while it is written and kept in
+    the folder's completion marker, so the next refresh needs no job to find
+    it.
     """
     root = root.rstrip("/")
-    _write(wh.enriched, f"{root}/enriched", "enriched")
-    stored = {"enriched": read_table(spark, root, "enriched")}
-    for name in STORED_TABLES[1:]:
-        _write(getattr(wh, name), f"{root}/{name}", name)
-        stored[name] = read_table(spark, root, name)
-    storage.write_marker(spark, f"{root}/{DONE_MARKER}", "ok")
-    return Warehouse(**stored)
+    max_ids = {}
+    for name in STORED_TABLES:
+        df = getattr(wh, name)
+        if name in DIMENSION_IDS:
+            seen = Observation(f"max_{name}")
+            df = df.observe(seen, F.max(DIMENSION_IDS[name]).alias("m"))
+            _write(df, f"{root}/{name}", name)
+            max_ids[name] = seen.get["m"] or 0
+        else:
+            _write(df, f"{root}/{name}", name)
+    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
+    return load_warehouse(spark, root)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -153,8 +167,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Read a saved warehouse folder."""
-    return Warehouse(**{name: read_table(spark, root, name) for name in STORED_TABLES})
+    """Read a saved warehouse folder (with the max ids its marker records)."""
+    marker = storage.read_marker(spark, f"{root.rstrip('/')}/{DONE_MARKER}")
+    try:
+        max_ids = json.loads(marker)["max_ids"] if marker else None
+    except (ValueError, KeyError, TypeError):
+        max_ids = None
+    return Warehouse(**{name: read_table(spark, root, name) for name in STORED_TABLES}, max_ids=max_ids)
 
 
 def is_complete(spark: SparkSession, root: str) -> bool:
@@ -179,16 +198,21 @@ def full_rebuild(spark: SparkSession, feed: DataFrame, search: DataFrame, rules:
 
 def save_warehouse_from_enriched(spark: SparkSession, stored_enriched: DataFrame, root: str) -> Warehouse:
     wh = star_tables(stored_enriched)
-    out = {"enriched": stored_enriched}
+    max_ids = {}
     for name in STORED_TABLES[1:]:
-        _write(getattr(wh, name), f"{root}/{name}", name)
-        out[name] = read_table(spark, root, name)
-    storage.write_marker(spark, f"{root}/{DONE_MARKER}", "ok")
-    return Warehouse(**out)
+        df = getattr(wh, name)
+        if name in DIMENSION_IDS:
+            seen = Observation(f"max_{name}")
+            _write(df.observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}", name)
+            max_ids[name] = seen.get["m"] or 0
+        else:
+            _write(df, f"{root}/{name}", name)
+    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
+    return load_warehouse(spark, root)
 
 
 def refresh_tables(state: Warehouse, feed: DataFrame, search: DataFrame, rules: RuleSet,
-                   run_date: _dt.date | str, prune: bool = False) -> Warehouse:
+                   run_date: _dt.date | str, prune: bool = False, changes_path: str | None = None) -> Warehouse:
     """The warehouse after merging ``run_date`` (lazy; see ``daily_refresh``).
 
     Jobs sighted on the date are enriched from that day's rows only and
@@ -198,15 +222,33 @@ def refresh_tables(state: Warehouse, feed: DataFrame, search: DataFrame, rules:
     changed jobs are replaced instead of extended.
     """
     day = enrich.enrich_day(feed, search, rules, run_date)
-    # One day's winners feed six tables: materialise them once.
-    winners = workspace.checkpoint(incremental.merge_winners(state.enriched, day))
-    merged = incremental.merge_newer(state.enriched, day, winners=winners)
+    changed = incremental.merge_winners(state.enriched, day)
+    bounds = {}
+    if changes_path is None:
+        # One day's winners feed six tables: materialise them once.
+        winners = workspace.checkpoint(changed)
+    else:
+        # Written once with size metrics observed on the way: they bound the
+        # new dimension keys, so no job is needed to measure them.
+        seen = Observation("changes")
+        changed.observe(
+            seen, F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.size("job_details_domain")), F.lit(0)).alias("hosts"),
+            F.coalesce(F.sum(sum((F.size(c) for c, _ in star.TECH_TYPES), F.lit(0))), F.lit(0)).alias("tags"),
+        ).write.mode("overwrite").parquet(changes_path)
+        bounds = seen.get
+        winners = state.enriched.sparkSession.read.schema(changed.schema).parquet(changes_path)
+    max_ids = state.max_ids or {}
     companies = incremental.append_dimension(
-        state.companies, star.company_names(winners), ["company_name"], "company_id")
+        state.companies, star.company_names(winners), ["company_name"], "company_id",
+        max_id=max_ids.get("companies"), candidate_bound=bounds.get("rows"))
     domains = incremental.append_dimension(
-        state.domains, winners.select(F.explode("job_details_domain").alias("domain")), ["domain"], "domain_id")
+        state.domains, winners.select(F.explode("job_details_domain").alias("domain")), ["domain"], "domain_id",
+        max_id=max_ids.get("domains"), candidate_bound=bounds.get("hosts"))
     technologies = incremental.append_dimension(
-        state.technologies, star.unpivot_technologies(winners), ["name", "type"], "tech_id", ["type", "name"])
+        state.technologies, star.unpivot_technologies(winners), ["name", "type"], "tech_id", ["type", "name"],
+        max_id=max_ids.get("technologies"), candidate_bound=bounds.get("tags"))
+    merged = incremental.merge_newer(state.enriched, day, winners=winners)
     jdd, jt = state.job_details_domains, state.job_technologies
     if prune:
         jdd = incremental.prune_links(jdd, winners)
@@ -228,10 +270,44 @@ def daily_refresh(spark: SparkSession, state: Warehouse, feed: DataFrame, search
     ``root`` must differ from the folder ``state`` was read from.  Running
     the same date again on the result changes no table.
     """
+    root = root.rstrip("/")
     if is_complete(spark, root):
         return load_warehouse(spark, root)
-    new = refresh_tables(state, feed, search, rules, run_date, prune)
-    return save_warehouse(spark, new, root)
+    new = refresh_tables(state, feed, search, rules, run_date, prune, changes_path=f"{root}/_changes")
+    # The writes are independent within each wave, so they run as concurrent
+    # Spark jobs: dimensions and enriched first, then the bridges from the
+    # stored dimensions (the newly numbered keys are computed once).
+    max_ids = {}
+
+    def write_dimension(name: str) -> None:
+        seen = Observation(f"max_{name}")
+        _write(getattr(new, name).observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}", name)
+        max_ids[name] = seen.get["m"] or 0
+
+    wave = [lambda n=n: write_dimension(n) for n in DIMENSION_IDS]
+    wave.append(lambda: _write(new.enriched, f"{root}/enriched", "enriched"))
+    _run_all(wave)
+    winners = spark.read.parquet(f"{root}/_changes")
+    domains, technologies = read_table(spark, root, "domains"), read_table(spark, root, "technologies")
+    jdd, jt = state.job_details_domains, state.job_technologies
+    if prune:
+        jdd = incremental.prune_links(jdd, winners)
+        jt = incremental.prune_links(jt, winners)
+    _run_all([
+        lambda: _write(incremental.append_bridge(jdd, star.bridge_domains(winners, domains)),
+                       f"{root}/job_details_domains", "job_details_domains"),
+        lambda: _write(incremental.append_bridge(jt, star.bridge_technologies(winners, technologies)),
+                       f"{root}/job_technologies", "job_technologies"),
+    ])
+    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
+    return load_warehouse(spark, root)
+
+
+def _run_all(steps) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise failures."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for f in [pool.submit(step) for step in steps]:
+            f.result()
 
 
 def raw_dates(feed: DataFrame, search: DataFrame) -> list[_dt.date]:

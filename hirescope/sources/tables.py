@@ -7,7 +7,7 @@ six rule tables and the manual stop-word list.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -66,9 +66,17 @@ class RuleSet:
     frameworks: DataFrame
     databases: DataFrame
     skills: DataFrame
+    # Rule rows read to the driver once per RuleSet (see ``folded``).
+    _folded: dict = field(default_factory=dict, compare=False, repr=False)
 
     def with_skills(self, skills: DataFrame) -> "RuleSet":
-        return replace(self, skills=skills)
+        return replace(self, skills=skills, _folded={})
+
+    def folded(self, reader):
+        """The rule rows as read by ``reader(self)``, read at most once."""
+        if "rules" not in self._folded:
+            self._folded["rules"] = reader(self)
+        return self._folded["rules"]
 
 
 def read_rules(spark: SparkSession, root: str) -> RuleSet:
