@@ -15,6 +15,8 @@ from hirescope.functions import text as tx
 from hirescope.operators import analytics, conform, enrich, matching, star, vocabulary
 from hirescope.plans import pipelines, warehouse
 from hirescope.sources import payloads
+from hirescope.streaming import refresh as refresh_stream
+from hirescope.streaming import sightings
 from hirescope.sources.tables import read_raw, read_rules, read_table
 
 
@@ -327,3 +329,25 @@ def extract_search_day(spark: SparkSession, root: str, run_date: str = "2025-01-
     return pipelines.extract_search_day(
         spark, read_table(spark, root, "search_responses"), run_date,
         landing_root or workspace.new_folder(spark, "landing"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_sighting_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running sightings and jobs per source and day from the raw tables read as a stream."""
+    return sightings.stream_sighting_counts(
+        spark, f"{root}/raw_feed.parquet", f"{root}/raw_search.parquet", out or workspace.new_folder(spark, "stream"))
+
+
+def stream_job_first_seen(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each job's first sighting and sighting count from the raw tables read as a stream."""
+    return sightings.stream_job_first_seen(
+        spark, f"{root}/raw_feed.parquet", f"{root}/raw_search.parquet", out or workspace.new_folder(spark, "stream"))
+
+
+def stream_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The warehouse kept current from the raw tables read as a stream; returns enriched."""
+    wh = refresh_stream.stream_refresh(
+        spark, f"{root}/raw_feed.parquet", f"{root}/raw_search.parquet", read_rules(spark, root),
+        out or workspace.new_folder(spark, "stream"))
+    return wh.enriched

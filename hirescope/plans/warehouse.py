@@ -213,15 +213,20 @@ def save_warehouse_from_enriched(spark: SparkSession, stored_enriched: DataFrame
 
 def refresh_tables(state: Warehouse, feed: DataFrame, search: DataFrame, rules: RuleSet,
                    run_date: _dt.date | str, prune: bool = False, changes_path: str | None = None) -> Warehouse:
-    """The warehouse after merging ``run_date`` (lazy; see ``daily_refresh``).
+    """The warehouse after merging ``run_date`` (lazy; see ``daily_refresh``)."""
+    return refresh_with_day(state, enrich.enrich_day(feed, search, rules, run_date), prune, changes_path)
 
-    Jobs sighted on the date are enriched from that day's rows only and
-    merged by date.  Dimensions and bridges are extended from the rows the
+
+def refresh_with_day(state: Warehouse, day: DataFrame, prune: bool = False,
+                     changes_path: str | None = None) -> Warehouse:
+    """The warehouse after merging one day's enriched rows ``day``.
+
+    The day's jobs are enriched from that day's rows only and merged by
+    date.  Dimensions and bridges are extended from the rows the
     merge changed, which is equivalent to rescanning the merged table as long
     as the previous tables were complete.  With ``prune`` the links of
     changed jobs are replaced instead of extended.
     """
-    day = enrich.enrich_day(feed, search, rules, run_date)
     changed = incremental.merge_winners(state.enriched, day)
     bounds = {}
     if changes_path is None:
@@ -270,10 +275,20 @@ def daily_refresh(spark: SparkSession, state: Warehouse, feed: DataFrame, search
     ``root`` must differ from the folder ``state`` was read from.  Running
     the same date again on the result changes no table.
     """
+    return refresh_and_save(spark, state, enrich.enrich_day(feed, search, rules, run_date), root, prune)
+
+
+def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root: str,
+                     prune: bool = False) -> Warehouse:
+    """Merge one day's enriched rows into ``state`` and write every table to ``root``.
+
+    A folder that is already complete is read instead of rewritten, so a
+    retried day changes nothing.
+    """
     root = root.rstrip("/")
     if is_complete(spark, root):
         return load_warehouse(spark, root)
-    new = refresh_tables(state, feed, search, rules, run_date, prune, changes_path=f"{root}/_changes")
+    new = refresh_with_day(state, day, prune, changes_path=f"{root}/_changes")
     # The writes are independent within each wave, so they run as concurrent
     # Spark jobs: dimensions and enriched first, then the bridges from the
     # stored dimensions (the newly numbered keys are computed once).

@@ -54,3 +54,20 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
+    """Folder and reader options for a file stream over ``path``.
+
+    A file stream watches a folder; a table stored as one file is read as
+    its folder filtered to that file name.
+    """
+    if is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return parent, {"pathGlobFilter": name}
+    return path, {}
