@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import workspace
 from hirescope.functions import text as tx
-from hirescope.operators import analytics, conform, enrich, matching, star, vocabulary
+from hirescope.operators import analytics, conform, enrich, graph, learning, matching, similarity, star, vocabulary
 from hirescope.plans import pipelines, warehouse
 from hirescope.sources import payloads
 from hirescope.streaming import refresh as refresh_stream
@@ -351,3 +351,26 @@ def stream_refresh(spark: SparkSession, root: str, out: str | None = None) -> Da
         spark, f"{root}/raw_feed.parquet", f"{root}/raw_search.parquet", read_rules(spark, root),
         out or workspace.new_folder(spark, "stream"))
     return wh.enriched
+
+
+# ---------------------------------------------------------------- similarity, graphs, models
+
+def near_duplicate_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Job pairs whose descriptions have shingle Jaccard similarity >= 0.8."""
+    return similarity.near_duplicates(enriched_materialised(spark, root))
+
+
+def company_host_components(spark: SparkSession, root: str) -> DataFrame:
+    """Company name variants grouped through shared apply-link hosts."""
+    return graph.company_components(enriched_materialised(spark, root))
+
+
+def role_fallback_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Roles predicted by a model trained on rule-labelled jobs, for jobs the rules leave unknown."""
+    return learning.role_fallback(enriched_materialised(spark, root))
+
+
+def description_topics(spark: SparkSession, root: str) -> DataFrame:
+    """LDA topics of the descriptions, stop words removed, with dominant-topic job counts."""
+    stops = [r["word"] for r in stop_words(spark, root).limit(vocabulary.MAX_STOP_WORDS).collect()]
+    return learning.description_topics(enriched_materialised(spark, root), stops)
