@@ -85,9 +85,10 @@ def _classify_by_join(listings: DataFrame, rules: DataFrame, name_col: str, id_c
         )).alias("t"),
     ).select("job_id", "t.field", "t.text")
     hits = texts.join(r, F.expr("text rlike _pat"))
-    best = hits.groupBy("job_id").agg(F.min(F.struct("field", "_rid", "_rname")).alias("_b"))
-    return (listings.join(best, listings["job_id"].eqNullSafe(best["job_id"]), "left")
-            .drop(best["job_id"])
+    best = (hits.groupBy("job_id").agg(F.min(F.struct("field", "_rid", "_rname")).alias("_b"))
+            .withColumnRenamed("job_id", "_b_job_id"))
+    return (listings.join(best, listings["job_id"].eqNullSafe(best["_b_job_id"]), "left")
+            .drop("_b_job_id")
             .withColumn(id_name, F.coalesce(F.col("_b._rid"), F.lit(UNKNOWN_ID).cast("bigint")))
             .withColumn(name_name, F.coalesce(F.col("_b._rname"), F.lit(UNKNOWN)))
             .drop("_b"))
@@ -123,9 +124,10 @@ def _tag_by_join(listings: DataFrame, rules: DataFrame, name_col: str, out: str)
     r = F.broadcast(rules.select(F.col(name_col).alias("_tname"), F.col("pattern").alias("_pat")))
     hits = (listings.select("job_id", "description")
             .join(r, F.expr("description rlike _pat"))
-            .groupBy("job_id").agg(F.array_sort(F.collect_set("_tname")).alias("_tags")))
-    return (listings.join(hits, listings["job_id"].eqNullSafe(hits["job_id"]), "left")
-            .drop(hits["job_id"])
+            .groupBy("job_id").agg(F.array_sort(F.collect_set("_tname")).alias("_tags"))
+            .withColumnRenamed("job_id", "_t_job_id"))
+    return (listings.join(hits, listings["job_id"].eqNullSafe(hits["_t_job_id"]), "left")
+            .drop("_t_job_id")
             .withColumn(out, F.coalesce(F.col("_tags"), F.array(F.lit(UNKNOWN))))
             .drop("_tags"))
 

@@ -39,9 +39,14 @@ def typed_tag(name_field: str, type_field: str, type_value: str):
     return fn
 
 
-def _same_job(left: DataFrame, right: DataFrame) -> Column:
-    """Job ids compare NULL-safe: a NULL job id is one job."""
-    return left["job_id"].eqNullSafe(right["job_id"])
+def _join_on_job(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on job_id NULL-safe (a NULL job id is one job), keeping the left key.
+
+    The right key is renamed first, so the join stays unambiguous even when
+    both sides derive from the same table.
+    """
+    r = right.withColumnRenamed("job_id", "_r_job_id")
+    return left.join(r, left["job_id"].eqNullSafe(r["_r_job_id"]), how).drop("_r_job_id")
 
 
 # ---------------------------------------------------------------- companies
@@ -175,7 +180,7 @@ def jobs_exploded(enriched: DataFrame, companies: DataFrame, technologies: DataF
         return jobs.select(*REPORT_COLUMNS, F.inline_outer("_links"))
     jobs = _with_dimension_company(enriched, companies, "left")
     links = technology_links(enriched, technologies, job_technologies)
-    out = jobs.join(links, _same_job(jobs, links), "left").drop(links["job_id"])
+    out = _join_on_job(jobs, links, "left")
     return out.select(*REPORT_COLUMNS, "technology", "technology_type")
 
 
@@ -191,10 +196,22 @@ def jobs_flattened(enriched: DataFrame, companies: DataFrame, technologies: Data
     # Aggregate the bridge per job before joining (one small row per job).
     tags = (technology_links(enriched, technologies, job_technologies)
             .groupBy("job_id").agg(F.array_sort(F.collect_set("technology")).alias("technologies")))
-    out = jobs.join(tags, _same_job(jobs, tags), "left").drop(tags["job_id"])
+    out = _join_on_job(jobs, tags, "left")
     return out.select(*REPORT_COLUMNS, F.coalesce("technologies", F.array().cast("array<string>")).alias("technologies"))
 
 
+def technology_demand_of_enriched(enriched: DataFrame) -> DataFrame:
+    """``technology_demand`` straight from the enriched rows.
+
+    The report reads only the role and the tags, which the enriched row
+    already holds, so it needs neither the company dimension nor the bridge:
+    one projection, one ``inline`` and one map-side combined count.
+    """
+    links = enriched.select("role_name", F.inline(F.concat(*[
+        F.transform(F.col(c), typed_tag("technology", "technology_type", t)) for c, t in TECH_TYPES])))
+    return technology_demand(links)
+
+
 def technology_demand(exploded: DataFrame) -> DataFrame:
     """Jobs per role, technology type and technology, unknown technologies removed.
 

@@ -191,8 +191,7 @@ def jobs_flattened(spark: SparkSession, root: str) -> DataFrame:
 
 def technology_demand(spark: SparkSession, root: str) -> DataFrame:
     """Jobs per role and known technology: the warehouse's headline question."""
-    e = enriched_materialised(spark, root)
-    return star.technology_demand(star.jobs_exploded(e, star.dim_companies(e)))
+    return star.technology_demand_of_enriched(enriched(spark, root))
 
 
 def system_stop_words(spark: SparkSession, root: str) -> DataFrame:
