@@ -134,6 +134,19 @@ def latest_per_key(listings: DataFrame, key: str = "job_id") -> DataFrame:
     ).select(*CANONICAL_COLUMNS)
 
 
+def latest_per_job_day(listings: DataFrame) -> DataFrame:
+    """Newest row per job and day: each day's slice, for every day at once.
+
+    Grouping on (job_id, scraped_at) gives exactly what ``daily_slice``
+    keeps for each date, with the same tie-break.
+    """
+    best = listings.groupBy("job_id", "scraped_at").agg(F.min(_newest_first_key()).alias("_best"))
+    return best.select(
+        "job_id", "scraped_at",
+        *[F.col(f"_best.{c}").alias(c) for c in CANONICAL_COLUMNS if c not in ("job_id", "scraped_at")],
+    ).select(*CANONICAL_COLUMNS)
+
+
 def latest_per_job(listings: DataFrame) -> DataFrame:
     """Newest normalised row per ``job_id``."""
     return latest_per_key(listings, "job_id")

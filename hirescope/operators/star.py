@@ -116,9 +116,15 @@ def dim_technologies(enriched: DataFrame) -> DataFrame:
     return dense_ids(pairs, ["type", "name"], "tech_id").select("tech_id", "name", "type")
 
 
-def bridge_technologies(enriched: DataFrame, technologies: DataFrame) -> DataFrame:
-    """job_id, tech_id for each row of ``unpivot_technologies``."""
-    techs = bounded_broadcast(technologies.select("tech_id", "name", "type"), MAX_BROADCAST_ROWS)
+def bridge_technologies(enriched: DataFrame, technologies: DataFrame, check_size: bool = True) -> DataFrame:
+    """job_id, tech_id for each row of ``unpivot_technologies``.
+
+    The dimension is broadcast after a size check; with ``check_size=False``
+    (a stored table) the planner decides from the file statistics.
+    """
+    techs = technologies.select("tech_id", "name", "type")
+    if check_size:
+        techs = bounded_broadcast(techs, MAX_BROADCAST_ROWS)
     return unpivot_technologies(enriched).join(techs, ["name", "type"]).select("job_id", "tech_id")
 
 

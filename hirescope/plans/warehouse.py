@@ -217,16 +217,9 @@ def refresh_tables(state: Warehouse, feed: DataFrame, search: DataFrame, rules:
     return refresh_with_day(state, enrich.enrich_day(feed, search, rules, run_date), prune, changes_path)
 
 
-def refresh_with_day(state: Warehouse, day: DataFrame, prune: bool = False,
-                     changes_path: str | None = None) -> Warehouse:
-    """The warehouse after merging one day's enriched rows ``day``.
-
-    The day's jobs are enriched from that day's rows only and merged by
-    date.  Dimensions and bridges are extended from the rows the
-    merge changed, which is equivalent to rescanning the merged table as long
-    as the previous tables were complete.  With ``prune`` the links of
-    changed jobs are replaced instead of extended.
-    """
+def _merge_day(state: Warehouse, day: DataFrame, changes_path: str | None):
+    """Winners of the day (materialised), the merged enriched table and the
+    appended dimensions, all lazy except the winners."""
     changed = incremental.merge_winners(state.enriched, day)
     bounds = {}
     if changes_path is None:
@@ -244,28 +237,45 @@ def refresh_with_day(state: Warehouse, day: DataFrame, prune: bool = False,
         bounds = seen.get
         winners = state.enriched.sparkSession.read.schema(changed.schema).parquet(changes_path)
     max_ids = state.max_ids or {}
-    companies = incremental.append_dimension(
-        state.companies, star.company_names(winners), ["company_name"], "company_id",
-        max_id=max_ids.get("companies"), candidate_bound=bounds.get("rows"))
-    domains = incremental.append_dimension(
-        state.domains, winners.select(F.explode("job_details_domain").alias("domain")), ["domain"], "domain_id",
-        max_id=max_ids.get("domains"), candidate_bound=bounds.get("hosts"))
-    technologies = incremental.append_dimension(
-        state.technologies, star.unpivot_technologies(winners), ["name", "type"], "tech_id", ["type", "name"],
-        max_id=max_ids.get("technologies"), candidate_bound=bounds.get("tags"))
+    dims = {
+        "companies": incremental.append_dimension(
+            state.companies, star.company_names(winners), ["company_name"], "company_id",
+            max_id=max_ids.get("companies"), candidate_bound=bounds.get("rows")),
+        "domains": incremental.append_dimension(
+            state.domains, winners.select(F.explode("job_details_domain").alias("domain")), ["domain"],
+            "domain_id", max_id=max_ids.get("domains"), candidate_bound=bounds.get("hosts")),
+        "technologies": incremental.append_dimension(
+            state.technologies, star.unpivot_technologies(winners), ["name", "type"], "tech_id",
+            ["type", "name"], max_id=max_ids.get("technologies"), candidate_bound=bounds.get("tags")),
+    }
     merged = incremental.merge_newer(state.enriched, day, winners=winners)
+    return winners, merged, dims
+
+
+def _bridges(state: Warehouse, winners: DataFrame, domains: DataFrame, technologies: DataFrame,
+             prune: bool, check_sizes: bool = True) -> tuple[DataFrame, DataFrame]:
     jdd, jt = state.job_details_domains, state.job_technologies
     if prune:
         jdd = incremental.prune_links(jdd, winners)
         jt = incremental.prune_links(jt, winners)
-    return Warehouse(
-        enriched=merged,
-        companies=companies,
-        domains=domains,
-        technologies=technologies,
-        job_details_domains=incremental.append_bridge(jdd, star.bridge_domains(winners, domains)),
-        job_technologies=incremental.append_bridge(jt, star.bridge_technologies(winners, technologies)),
-    )
+    return (incremental.append_bridge(jdd, star.bridge_domains(winners, domains)),
+            incremental.append_bridge(jt, star.bridge_technologies(winners, technologies, check_size=check_sizes)))
+
+
+def refresh_with_day(state: Warehouse, day: DataFrame, prune: bool = False,
+                     changes_path: str | None = None) -> Warehouse:
+    """The warehouse after merging one day's enriched rows ``day``.
+
+    A job is inserted or replaced only when its row is strictly newer.
+    Dimensions and bridges are extended from the rows the merge changed,
+    which is equivalent to rescanning the merged table as long as the
+    previous tables were complete.  With ``prune`` the links of changed jobs
+    are replaced instead of extended.
+    """
+    winners, merged, dims = _merge_day(state, day, changes_path)
+    jdd, jt = _bridges(state, winners, dims["domains"], dims["technologies"], prune)
+    return Warehouse(enriched=merged, companies=dims["companies"], domains=dims["domains"],
+                     technologies=dims["technologies"], job_details_domains=jdd, job_technologies=jt)
 
 
 def daily_refresh(spark: SparkSession, state: Warehouse, feed: DataFrame, search: DataFrame, rules: RuleSet,
@@ -288,7 +298,7 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
     root = root.rstrip("/")
     if is_complete(spark, root):
         return load_warehouse(spark, root)
-    new = refresh_with_day(state, day, prune, changes_path=f"{root}/_changes")
+    winners, merged, dims = _merge_day(state, day, f"{root}/_changes")
     # The writes are independent within each wave, so they run as concurrent
     # Spark jobs: dimensions and enriched first, then the bridges from the
     # stored dimensions (the newly numbered keys are computed once).
@@ -296,23 +306,19 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
 
     def write_dimension(name: str) -> None:
         seen = Observation(f"max_{name}")
-        _write(getattr(new, name).observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}", name)
+        _write(dims[name].observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}", name)
         max_ids[name] = seen.get["m"] or 0
 
     wave = [lambda n=n: write_dimension(n) for n in DIMENSION_IDS]
-    wave.append(lambda: _write(new.enriched, f"{root}/enriched", "enriched"))
+    wave.append(lambda: _write(merged, f"{root}/enriched", "enriched"))
     _run_all(wave)
-    winners = spark.read.parquet(f"{root}/_changes")
-    domains, technologies = read_table(spark, root, "domains"), read_table(spark, root, "technologies")
-    jdd, jt = state.job_details_domains, state.job_technologies
-    if prune:
-        jdd = incremental.prune_links(jdd, winners)
-        jt = incremental.prune_links(jt, winners)
+    # Stored dimensions are small Parquet tables; the planner broadcasts them
+    # from their file statistics, so no separate size check is run here.
+    jdd, jt = _bridges(state, winners, read_table(spark, root, "domains"), read_table(spark, root, "technologies"),
+                       prune, check_sizes=False)
     _run_all([
-        lambda: _write(incremental.append_bridge(jdd, star.bridge_domains(winners, domains)),
-                       f"{root}/job_details_domains", "job_details_domains"),
-        lambda: _write(incremental.append_bridge(jt, star.bridge_technologies(winners, technologies)),
-                       f"{root}/job_technologies", "job_technologies"),
+        lambda: _write(jdd, f"{root}/job_details_domains", "job_details_domains"),
+        lambda: _write(jt, f"{root}/job_technologies", "job_technologies"),
     ])
     storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
     return load_warehouse(spark, root)
@@ -340,17 +346,32 @@ def replay_history(spark: SparkSession, feed: DataFrame, search: DataFrame, rule
     continues after the last date whose folder is complete.
     """
     root = root.rstrip("/")
+    slices = day_slices(spark, conform.conformed_listings(feed, search), rules, f"{root}/_day_slices")
     state = empty_warehouse(spark)
     for day in raw_dates(feed, search):
         folder = f"{root}/{day.isoformat()}"
         if is_complete(spark, folder):
             state = load_warehouse(spark, folder)
             continue
-        upto = F.col("scrapedAt") <= F.lit(day)
-        state = daily_refresh(spark, state, feed.filter(upto), search.filter(upto), rules, day, folder, prune)
+        state = refresh_and_save(spark, state, slices.filter(F.col("scraped_at") == F.lit(day)), folder, prune)
     return state
 
 
+def day_slices(spark: SparkSession, listings: DataFrame, rules: RuleSet, path: str) -> DataFrame:
+    """Enriched newest row per job and day, for every day, stored once under ``path``.
+
+    Each day's refresh merges exactly the rows ``enrich_day`` would build
+    from that day's sightings alone, so enriching all days in one
+    distributed pass (partitioned by day, read back with partition pruning)
+    gives the same tables while the regex work runs once and in parallel.
+    """
+    if not storage.exists(spark, f"{path}/{DONE_MARKER}"):
+        enriched_days = enrich.enrich_latest(conform.latest_per_job_day(listings), rules)
+        _write(enriched_days, path, "enriched")
+        storage.write_marker(spark, f"{path}/{DONE_MARKER}", "ok")
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*[f.name for f in ENRICHED_SCHEMA.fields])
+
+
 def with_rows(wh: Warehouse, **tables: DataFrame) -> Warehouse:
     return replace(wh, **tables)
 

@@ -7,6 +7,8 @@ from hirescope.sources.tables import read_raw, read_rules
 
 
 def _plan(df) -> str:
+    # Other tests may cache the same plans; compare against the uncached plan.
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
