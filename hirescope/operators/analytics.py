@@ -212,7 +212,7 @@ def approx_distinct_companies_by_month(search: DataFrame, rsd: float = 0.01) ->
 
 
 # ---------------------------------------------------------------- DuckDB oracles
-# Reference SQL over the raw tables registered as DuckDB views.
+# Oracle SQL for DuckDB over the raw tables registered as views.
 
 _KEYS = "count(DISTINCT {k}) + max(CASE WHEN {k} IS NULL THEN 1 ELSE 0 END)"
 _SIGHTINGS = """

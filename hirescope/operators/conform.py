@@ -162,7 +162,7 @@ def daily_slice(listings: DataFrame, run_date: _dt.date | str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- DuckDB oracles
-# Reference SQL for DuckDB over the raw tables registered as views.  They
+# Oracle SQL for DuckDB over the raw tables registered as views.  They
 # restate the rules above in DuckDB's dialect (RE2 regexes, list lambdas);
 # tests compare the Spark operators with them.
 

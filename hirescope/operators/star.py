@@ -229,7 +229,7 @@ def technology_demand(exploded: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- DuckDB oracles
-# Reference SQL over the raw tables registered as DuckDB views; these tables
+# Oracle SQL for DuckDB over the raw tables registered as views; these tables
 # do not depend on the rule patterns, so DuckDB can state them exactly.
 
 COMPANY_POSTINGS_SQL = f"""

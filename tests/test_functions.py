@@ -50,7 +50,7 @@ def test_html_to_text(spark):
 
 def test_url_host(spark):
     cases = {
-        "https://www.jobindex.dk/job/1": "www.jobindex.dk",
+        "https://www.jobfeed.example/job/1": "www.jobfeed.example",
         "http://Host.example:8080/x": "Host.example:8080",
         "https://a.example?q=1/x": "a.example?q=1",
         "HTTP://upper.example/job": None,

@@ -23,7 +23,7 @@ FEED = [
      "https://www.jobfeed.example/s/f1", "https://Jobs.Acme.example/A1", False, D1, "jobfeed.example"),
     ("f1", "Senior Backend Developer, Acme A/S", '<span class="jix_robotjob--area">Aarhus</span>',
      '<article class="jobtext-jobad">C# and ASP.NET Core &amp; SQL Server. Docker.</article>',
-     "https://www.jobfeed.example/s/f1", "https://www.jobindex.dk/job/1", True, D2, "jobfeed.example"),
+     "https://www.jobfeed.example/s/f1", "https://www.jobfeed.example/job/1", True, D2, "jobfeed.example"),
     ("f2", "Udvikler", "<p>Testing with .NET, work from home</p>", None,
      "https://www.jobfeed.example/s/f2", None, False, D1, "jobfeed.example"),
 ]
@@ -36,7 +36,7 @@ SEARCH = [
 ]
 
 EXPECTED = {
-    "f1": dict(company_name="acme a/s", location="aarhus", job_details_domain=["www.jobindex.dk"],
+    "f1": dict(company_name="acme a/s", location="aarhus", job_details_domain=["www.jobfeed.example"],
                role_id=3, level_id=6, remote_friendly=False, programming_languages=["c#", "sql"],
                frameworks=[".net", "asp.net", "asp.net core"], databases=["microsoft sql server"],
                skills=["docker"]),
@@ -82,7 +82,7 @@ def test_enriched_rows(rebuilt):
 
 def test_dimensions_and_bridges(rebuilt):
     assert sorted(map(tuple, rebuilt.companies.collect())) == [(1, "acme a/s"), (2, "beta aps"), (3, "gamma")]
-    assert sorted(map(tuple, rebuilt.domains.collect())) == [(1, "a.example"), (2, "www.jobindex.dk")]
+    assert sorted(map(tuple, rebuilt.domains.collect())) == [(1, "a.example"), (2, "www.jobfeed.example")]
     assert rebuilt.job_details_domains.count() == 2
     techs = sorted(map(tuple, rebuilt.technologies.collect()))
     assert len(techs) == 16
@@ -132,7 +132,7 @@ def test_refresh_matches_rebuild(refreshed, rebuilt):
     companies = dict((n, i) for i, n in after.companies.collect())
     assert companies["gamma"] == 3
     domains = dict((n, i) for i, n in after.domains.collect())
-    assert domains["www.jobindex.dk"] == 3
+    assert domains["www.jobfeed.example"] == 3
     assert sorted(i for i, in after.technologies.select("tech_id").collect()) == list(range(1, 19))
     assert after.job_technologies.count() == 23
 
