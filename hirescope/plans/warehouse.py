@@ -123,8 +123,8 @@ def register_views(v: Views, wh: Warehouse) -> None:
 
 # ---------------------------------------------------------------- storage
 
-def _write(df: DataFrame, path: str, name: str) -> None:
-    if name == "enriched":
+def _write(df: DataFrame, path: str, name: str, by_day: bool = True) -> None:
+    if name == "enriched" and by_day:
         # Range-partition on (date, job) so each task writes a contiguous slice
         # of dates: few files per date, and no single task per busy date.
         (df.repartitionByRange("scraped_at", "job_id")
@@ -310,7 +310,10 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
         max_ids[name] = seen.get["m"] or 0
 
     wave = [lambda n=n: write_dimension(n) for n in DIMENSION_IDS]
-    wave.append(lambda: _write(merged, f"{root}/enriched", "enriched"))
+    # A refresh rewrites the whole current-state table; written without day
+    # folders its file count follows the data size, not the number of days,
+    # and date filters still prune by Parquet row-group statistics.
+    wave.append(lambda: _write(merged, f"{root}/enriched", "enriched", by_day=False))
     _run_all(wave)
     # Stored dimensions are small Parquet tables; the planner broadcasts them
     # from their file statistics, so no separate size check is run here.
