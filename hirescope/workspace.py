@@ -49,6 +49,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared root and read back.
+
+    Cuts lineage like ``checkpoint`` but keeps the rows compressed and
+    columnar, so later steps read only the columns they need.
+    """
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint into the shared folder (never a local one)."""
     ensure_checkpoint_dir(df.sparkSession)
