@@ -6,12 +6,20 @@ A corpus folder holds ``documents`` (doc_id, text, lang, source), ``labels``
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.llm import exact_dedup, simhash
+from hirescope.llm import exact_dedup, mixing, packing, simhash, toxicity
 from hirescope.sources.tables import read_table
 
 
+def token_ranks(folder: str | None = None) -> bytes:
+    """The byte-level BPE rank file of ``folder`` (by default the one TOKENIZER_DIR names)."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stands for each distinct text."""
     return exact_dedup.duplicate_report(read_table(spark, root, "documents"))
@@ -20,3 +28,18 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose fingerprints are at most two bits apart."""
     return simhash.near_duplicate_report(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels that are not held out."""
+    return toxicity.toxicity_report(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The training order of all documents, sources at their target weights."""
+    return mixing.training_order(read_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    return packing.packing_report(read_table(spark, root, "documents"), token_ranks())
