@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.llm import exact_dedup, mixing, packing, simhash, toxicity
+from hirescope.llm import exact_dedup, fingerprints, mixing, packing, secrets, simhash, toxicity, url_filters
 from hirescope.sources.tables import read_table
 
 
@@ -43,3 +43,18 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     return packing.packing_report(read_table(spark, root, "documents"), token_ranks())
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, and how far an edit moves them."""
+    return fingerprints.edited_report(read_table(spark, root, "documents"))
+
+
+def secrets_found(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, as counts and spans."""
+    return secrets.secret_report(read_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    return url_filters.verdict_report(read_table(spark, root, "pages"))

@@ -32,6 +32,8 @@ def keep_documents(docs: DataFrame, decisions: DataFrame, id_col: str, text_col:
         decisions.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
         .filter(~F.col("_kept") | (F.col("_rows") > 1)))
+    if counted.isEmpty():
+        return docs
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_key(text_col) == F.col("_key"))
     rest = docs.join(counted, same, "left_anti")
     repeated = counted.filter("_kept")
