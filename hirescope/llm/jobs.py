@@ -11,7 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.llm import exact_dedup, fingerprints, mixing, packing, secrets, simhash, toxicity, url_filters
+from hirescope.llm import (
+    exact_dedup, fingerprints, language_id, language_model, mixing, packing, secrets, simhash, toxicity, url_filters,
+)
 from hirescope.sources.tables import read_table
 
 
@@ -58,3 +60,18 @@ def secrets_found(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
     return url_filters.verdict_report(read_table(spark, root, "pages"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document."""
+    return language_id.document_languages(read_table(spark, root, "documents"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page."""
+    return language_id.page_languages(read_table(spark, root, "pages"), read_table(spark, root, "documents"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of all texts; a seventh of them is held out of training."""
+    return language_model.score_texts(read_table(spark, root, "documents"), "crc32(CAST(doc_id AS string)) % 7 = 2")
