@@ -371,5 +371,5 @@ def role_fallback_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def description_topics(spark: SparkSession, root: str) -> DataFrame:
     """LDA topics of the descriptions, stop words removed, with dominant-topic job counts."""
-    stops = [r["word"] for r in stop_words(spark, root).limit(vocabulary.MAX_STOP_WORDS).collect()]
+    stops = [r["word"] for r in stop_words(spark, root).collect()]
     return learning.description_topics(enriched_materialised(spark, root), stops)

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -346,14 +347,19 @@ def replay_history(spark: SparkSession, feed: DataFrame, search: DataFrame, rule
     """Apply the daily refresh to every raw date in order, from empty tables.
 
     Tables are written after every date under ``root/<date>``; a restart
-    continues after the last date whose folder is complete.
+    continues after the last date whose folder is complete.  Each run
+    enriches the dates that are not complete yet, so dates that arrived since
+    the last run are not missed.
     """
     root = root.rstrip("/")
-    slices = day_slices(spark, conform.conformed_listings(feed, search), rules, f"{root}/_day_slices")
+    days = raw_dates(feed, search)
+    done = {day for day in days if is_complete(spark, f"{root}/{day.isoformat()}")}
+    listings = conform.conformed_listings(feed, search).filter(~F.col("scraped_at").isin(sorted(done)))
+    slices = day_slices(spark, listings, rules, f"{root}/_day_slices-{uuid.uuid4().hex[:12]}") if len(done) < len(days) else None
     state = empty_warehouse(spark)
-    for day in raw_dates(feed, search):
+    for day in days:
         folder = f"{root}/{day.isoformat()}"
-        if is_complete(spark, folder):
+        if day in done:
             state = load_warehouse(spark, folder)
             continue
         state = refresh_and_save(spark, state, slices.filter(F.col("scraped_at") == F.lit(day)), folder, prune)
@@ -368,13 +374,5 @@ def day_slices(spark: SparkSession, listings: DataFrame, rules: RuleSet, path: s
     distributed pass (partitioned by day, read back with partition pruning)
     gives the same tables while the regex work runs once and in parallel.
     """
-    if not storage.exists(spark, f"{path}/{DONE_MARKER}"):
-        enriched_days = enrich.enrich_latest(conform.latest_per_job_day(listings), rules)
-        _write(enriched_days, path, "enriched")
-        storage.write_marker(spark, f"{path}/{DONE_MARKER}", "ok")
+    _write(enrich.enrich_latest(conform.latest_per_job_day(listings), rules), path, "enriched")
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*[f.name for f in ENRICHED_SCHEMA.fields])
-
-
-def with_rows(wh: Warehouse, **tables: DataFrame) -> Warehouse:
-    return replace(wh, **tables)
-
