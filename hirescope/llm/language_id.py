@@ -42,17 +42,18 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for text in texts:
                 total += byte_pairs(text)
             seen = np.flatnonzero(total)
-            yield pd.DataFrame({"language": language, "pair": seen, "n": total[seen]})
+            yield pd.DataFrame({"language": np.full(len(seen), language, object), "pair": seen, "n": total[seen]})
 
 
 def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log frequency of every byte pair in each, from ``texts`` (text, language)."""
+    """Languages, and the log frequency of every byte pair in each, from ``texts`` (text, language).
+
+    Without any labelled text the only language is "und" (undetermined).
+    """
     known = texts.select(rows.filled("text").alias("text"), "language").filter("language IS NOT NULL")
     per_language = known.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
     total = per_language.agg(F.sum("n")).first()[0] or 0
-    languages = sorted(row[0] for row in per_language.filter(F.col("n") >= MIN_SHARE * total).collect())
-    if not languages:
-        raise ValueError("no text has a language to learn from")
+    languages = sorted(row[0] for row in per_language.filter(F.col("n") >= MIN_SHARE * total).collect()) or ["und"]
     counts = np.ones((PAIRS, len(languages)))
     found = (known.filter(F.col("language").isin(languages)).mapInPandas(_pair_counts, "language string, pair int, n long")
              .groupBy("language", "pair").agg(F.sum("n").alias("n")).toArrow())

@@ -29,16 +29,16 @@ BLOCK_TOKENS = 1_000_000
 POINTS, PASSES = 16, 5
 
 
-def _place(id_col: str, text_col: str) -> Column:
+def _place(id_: Column, text: Column) -> Column:
     """A document's position, from 0 to 1, in the permutation of its source."""
-    return F.xxhash64(F.col(id_col), rows.filled(text_col)) / F.lit(2.0 ** 64) + 0.5
+    return F.xxhash64(id_, rows.filled(text)) / F.lit(2.0 ** 64) + 0.5
 
 
 def _measured(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
     words = F.regexp_count(rows.filled(text_col), F.lit(r"\S+")).cast("long")
     return workspace.stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("tokens"),
-        _place(id_col, text_col).alias("place")), "measured")
+        _place(F.col(id_col), F.col(text_col)).alias("place")), "measured")
 
 
 def find_exponent(sources: DataFrame, target_entropy: float | None, max_repeats: float | None) -> float:
@@ -117,9 +117,10 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     """
     plan = mixture(_measured(docs, id_col, text_col, source_col), target_entropy, max_repeats, budget).select(
         F.col("source").alias("_source"), F.col("passes").alias("_passes"), F.col("cut").alias("_cut"))
-    times = F.col("_passes") + (_place(id_col, text_col) < F.col("_cut")).cast("int")
-    return (docs.join(plan, F.col(source_col).eqNullSafe(F.col("_source")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    times = plan["_passes"] + (_place(docs[id_col], docs[text_col]) < plan["_cut"]).cast("int")
+    columns = [docs[f"`{c}`"] for c in docs.columns]
+    return (docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]))
+            .select(*columns, F.explode(F.array_repeat(F.lit(1), times)).alias("_use")).select(*columns))
 
 
 def training_order(docs: DataFrame, target_entropy: float | None = None, max_repeats: float | None = MAX_REPEATS,

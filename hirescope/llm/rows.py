@@ -34,7 +34,8 @@ def keep_documents(docs: DataFrame, decisions: DataFrame, id_col: str, text_col:
         .filter(~F.col("_kept") | (F.col("_rows") > 1)))
     if counted.isEmpty():
         return docs
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_key(text_col) == F.col("_key"))
+    # Bound to their tables, so that columns of ``docs`` may have any name.
+    same = docs[id_col].eqNullSafe(counted["_id"]) & (text_key(docs[text_col]) == counted["_key"])
     rest = docs.join(counted, same, "left_anti")
     repeated = counted.filter("_kept")
     if repeated.isEmpty():
