@@ -22,6 +22,17 @@ def text_key(text: str | Column) -> Column:
     return F.xxhash64(filled(text))
 
 
+def sampled(table: DataFrame, key: Column, size: int, usable: Column | None = None) -> DataFrame:
+    """At most ``size`` usable rows of ``table``, chosen by ``key``, a hash.
+
+    A filter on the hash first leaves about 8 * ``size`` rows of the whole
+    table, so what meets in the final sort does not grow with the table.
+    """
+    share = min(1.0, 8 * size / max(1, table.count()))
+    drawn = table.filter(F.pmod(key, F.lit(1 << 31)) < int(share * (1 << 31)))
+    return (drawn if usable is None else drawn.filter(usable)).orderBy(key).limit(size)
+
+
 def keep_documents(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` without the rows that ``decisions`` (id, text_key, kept) drops.
 
