@@ -8,6 +8,11 @@ Stored tables: ``enriched`` (partitioned by ``scraped_at``), ``companies``,
 Each build is written to its own folder; a refresh reads the previous folder
 and writes a new one, so a failed or repeated run never damages the tables
 it reads, and a retry of the same date is repeatable.
+
+A replay or a stream refreshes many dates in a row.  There a refresh writes
+only its changes: new versions of jobs, new dimension rows and new links.  The
+folder's marker names the folders that make up the tables as of that date; at
+most ``MAX_FOLDERS`` of them, since the next refresh then writes whole tables.
 """
 
 from __future__ import annotations
@@ -17,8 +22,9 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +35,7 @@ from hirescope.sources.tables import RuleSet
 
 STORED_TABLES = ["enriched", "companies", "domains", "technologies", "job_details_domains", "job_technologies"]
 DONE_MARKER = "_WAREHOUSE_DONE"
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,8 @@ class Warehouse:
     job_technologies: DataFrame
     # Largest surrogate id per dimension when known (recorded at save time).
     max_ids: dict | None = None
+    # Folders that hold the rows, oldest first, when refreshes may add changes to them.
+    folders: tuple[str, ...] = ()
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STORED_TABLES}
@@ -124,61 +133,49 @@ def register_views(v: Views, wh: Warehouse) -> None:
 
 # ---------------------------------------------------------------- storage
 
-def _write(df: DataFrame, path: str, name: str, by_day: bool = True) -> None:
-    if name == "enriched" and by_day:
-        # Range-partition on (date, job) so each task writes a contiguous slice
-        # of dates: few files per date, and no single task per busy date.
-        (df.repartitionByRange("scraped_at", "job_id")
-         .write.mode("overwrite").partitionBy("scraped_at").parquet(path))
-    else:
-        df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
 
-DIMENSION_IDS = {"companies": "company_id", "domains": "domain_id", "technologies": "tech_id"}
+def _write_enriched(latest: DataFrame, rules: RuleSet, path: str) -> None:
+    """Enrich ``latest`` and store it in one folder per date.
 
+    The rows are range-partitioned on (date, job) before the rules run: each
+    task writes few dates, no date is left to one task, and sampling the
+    ranges does not evaluate the rules.
+    """
+    ranged = latest.repartitionByRange("scraped_at", "job_id")
+    enrich.enrich_latest(ranged, rules).write.mode("overwrite").partitionBy("scraped_at").parquet(path)
 
-def save_warehouse(spark: SparkSession, wh: Warehouse, root: str) -> Warehouse:
-    """Write every table under ``root`` (replacing it whole) and read them back.
 
-    Each dimension's largest id is observed while it is written and kept in
-    the folder's completion marker, so the next refresh needs no job to find
-    it.
-    """
-    root = root.rstrip("/")
-    max_ids = {}
-    for name in STORED_TABLES:
-        df = getattr(wh, name)
-        if name in DIMENSION_IDS:
-            seen = Observation(f"max_{name}")
-            df = df.observe(seen, F.max(DIMENSION_IDS[name]).alias("m"))
-            _write(df, f"{root}/{name}", name)
-            max_ids[name] = seen.get["m"] or 0
-        else:
-            _write(df, f"{root}/{name}", name)
-    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
-    return load_warehouse(spark, root)
+DIMENSION_IDS = {"companies": "company_id", "domains": "domain_id", "technologies": "tech_id"}
+
+
+def read_table(spark: SparkSession, root: str, name: str, *more: str) -> DataFrame:
+    """The rows of a table under ``root`` and under the folders ``more``."""
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(*[f"{folder.rstrip('/')}/{name}" for folder in (root, *more)])
+    return df.select(*ENRICHED_SCHEMA.names) if name == "enriched" else df
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
-    if name == "enriched":
-        df = df.select(*[f.name for f in ENRICHED_SCHEMA.fields])
-    return df
+def newest_versions(enriched: DataFrame) -> DataFrame:
+    """One row per job of a table that holds a row for each refresh that changed the job."""
+    newest = Window.partitionBy("job_id").orderBy(F.desc("scraped_at"))
+    return enriched.withColumn("_nth", F.row_number().over(newest)).filter("_nth = 1").drop("_nth")
 
 
 def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Read a saved warehouse folder (with the max ids its marker records)."""
+    """The tables as of a complete folder, with the largest ids that its marker records."""
     marker = storage.read_marker(spark, f"{root.rstrip('/')}/{DONE_MARKER}")
-    try:
-        max_ids = json.loads(marker)["max_ids"] if marker else None
-    except (ValueError, KeyError, TypeError):
-        max_ids = None
-    return Warehouse(**{name: read_table(spark, root, name) for name in STORED_TABLES}, max_ids=max_ids)
+    saved = json.loads(marker) if marker else {}
+    folders = saved.get("folders", [])
+    tables = {name: read_table(spark, folders[0] if folders else root, name, *folders[1:]) for name in STORED_TABLES}
+    if len(folders) > 1:
+        tables["enriched"] = newest_versions(tables["enriched"])
+    return Warehouse(**tables, max_ids=saved.get("max_ids"), folders=tuple(folders))
 
 
 def is_complete(spark: SparkSession, root: str) -> bool:
-    return storage.exists(spark, f"{root.rstrip('/')}/{DONE_MARKER}")
+    return bool(storage.read_marker(spark, f"{root.rstrip('/')}/{DONE_MARKER}"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -191,92 +188,39 @@ def full_rebuild(spark: SparkSession, feed: DataFrame, search: DataFrame, rules:
     read back (lineage cut, enrichment not repeated per table).
     """
     root = root.rstrip("/")
-    enriched = enrich.enrich_listings(feed, search, rules)
-    _write(enriched, f"{root}/enriched", "enriched")
-    stored = read_table(spark, root, "enriched")
-    return save_warehouse_from_enriched(spark, stored, root)
-
-
-def save_warehouse_from_enriched(spark: SparkSession, stored_enriched: DataFrame, root: str) -> Warehouse:
-    wh = star_tables(stored_enriched)
-    max_ids = {}
-    for name in STORED_TABLES[1:]:
-        df = getattr(wh, name)
-        if name in DIMENSION_IDS:
-            seen = Observation(f"max_{name}")
-            _write(df.observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}", name)
-            max_ids[name] = seen.get["m"] or 0
-        else:
-            _write(df, f"{root}/{name}", name)
+    # An empty marker: the folder is not complete until all tables are replaced.
+    if is_complete(spark, root):
+        storage.write_marker(spark, f"{root}/{DONE_MARKER}")
+    _write_enriched(conform.latest_per_job(conform.conformed_listings(feed, search)), rules, f"{root}/enriched")
+    wh = star_tables(read_table(spark, root, "enriched"))
+    max_ids = {name: _write_dimension(getattr(wh, name), name, root) for name in DIMENSION_IDS}
+    for name in ("job_details_domains", "job_technologies"):
+        _write(getattr(wh, name), f"{root}/{name}")
     storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
     return load_warehouse(spark, root)
 
 
-def refresh_tables(state: Warehouse, feed: DataFrame, search: DataFrame, rules: RuleSet,
-                   run_date: _dt.date | str, prune: bool = False, changes_path: str | None = None) -> Warehouse:
-    """The warehouse after merging ``run_date`` (lazy; see ``daily_refresh``)."""
-    return refresh_with_day(state, enrich.enrich_day(feed, search, rules, run_date), prune, changes_path)
-
-
-def _merge_day(state: Warehouse, day: DataFrame, changes_path: str | None):
-    """Winners of the day (materialised), the merged enriched table and the
-    appended dimensions, all lazy except the winners."""
-    changed = incremental.merge_winners(state.enriched, day)
-    bounds = {}
-    if changes_path is None:
-        # One day's winners feed six tables: materialise them once.
-        winners = workspace.checkpoint(changed)
-    else:
-        # Written once with size metrics observed on the way: they bound the
-        # new dimension keys, so no job is needed to measure them.
-        seen = Observation("changes")
-        changed.observe(
-            seen, F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(F.size("job_details_domain")), F.lit(0)).alias("hosts"),
-            F.coalesce(F.sum(sum((F.size(c) for c, _ in star.TECH_TYPES), F.lit(0))), F.lit(0)).alias("tags"),
-        ).write.mode("overwrite").parquet(changes_path)
-        bounds = seen.get
-        winners = state.enriched.sparkSession.read.schema(changed.schema).parquet(changes_path)
-    max_ids = state.max_ids or {}
-    dims = {
-        "companies": incremental.append_dimension(
-            state.companies, star.company_names(winners), ["company_name"], "company_id",
-            max_id=max_ids.get("companies"), candidate_bound=bounds.get("rows")),
-        "domains": incremental.append_dimension(
-            state.domains, winners.select(F.explode("job_details_domain").alias("domain")), ["domain"],
-            "domain_id", max_id=max_ids.get("domains"), candidate_bound=bounds.get("hosts")),
-        "technologies": incremental.append_dimension(
-            state.technologies, star.unpivot_technologies(winners), ["name", "type"], "tech_id",
-            ["type", "name"], max_id=max_ids.get("technologies"), candidate_bound=bounds.get("tags")),
+def _write_dimension(rows: DataFrame, name: str, root: str) -> int:
+    """Store dimension rows; their largest id, observed on the way (0: no rows)."""
+    seen = Observation(f"max_{name}")
+    _write(rows.observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}")
+    return seen.get["m"] or 0
+
+
+def _new_members(state: Warehouse, changed: DataFrame, bounds: dict) -> dict[str, DataFrame]:
+    """New rows of each dimension; ``bounds`` limits how many ``changed`` can bring."""
+    ids = state.max_ids or {}
+    return {
+        "companies": incremental.new_members(
+            state.companies, star.company_names(changed), ["company_name"], "company_id",
+            max_id=ids.get("companies"), candidate_bound=bounds["rows"]),
+        "domains": incremental.new_members(
+            state.domains, changed.select(F.explode("job_details_domain").alias("domain")), ["domain"],
+            "domain_id", max_id=ids.get("domains"), candidate_bound=bounds["hosts"]),
+        "technologies": incremental.new_members(
+            state.technologies, star.unpivot_technologies(changed), ["name", "type"], "tech_id",
+            ["type", "name"], max_id=ids.get("technologies"), candidate_bound=bounds["tags"]),
     }
-    merged = incremental.merge_newer(state.enriched, day, winners=winners)
-    return winners, merged, dims
-
-
-def _bridges(state: Warehouse, winners: DataFrame, domains: DataFrame, technologies: DataFrame,
-             prune: bool, check_sizes: bool = True) -> tuple[DataFrame, DataFrame]:
-    jdd, jt = state.job_details_domains, state.job_technologies
-    if prune:
-        jdd = incremental.prune_links(jdd, winners)
-        jt = incremental.prune_links(jt, winners)
-    return (incremental.append_bridge(jdd, star.bridge_domains(winners, domains)),
-            incremental.append_bridge(jt, star.bridge_technologies(winners, technologies, check_size=check_sizes)))
-
-
-def refresh_with_day(state: Warehouse, day: DataFrame, prune: bool = False,
-                     changes_path: str | None = None) -> Warehouse:
-    """The warehouse after merging one day's enriched rows ``day``.
-
-    A job is inserted or replaced only when its row is strictly newer.
-    Dimensions and bridges are extended from the rows the merge changed,
-    which is equivalent to rescanning the merged table as long as the
-    previous tables were complete.  With ``prune`` the links of changed jobs
-    are replaced instead of extended.
-    """
-    winners, merged, dims = _merge_day(state, day, changes_path)
-    jdd, jt = _bridges(state, winners, dims["domains"], dims["technologies"], prune)
-    return Warehouse(enriched=merged, companies=dims["companies"], domains=dims["domains"],
-                     technologies=dims["technologies"], job_details_domains=jdd, job_technologies=jt)
 
 
 def daily_refresh(spark: SparkSession, state: Warehouse, feed: DataFrame, search: DataFrame, rules: RuleSet,
@@ -290,8 +234,18 @@ def daily_refresh(spark: SparkSession, state: Warehouse, feed: DataFrame, search
 
 
 def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root: str,
-                     prune: bool = False) -> Warehouse:
-    """Merge one day's enriched rows into ``state`` and write every table to ``root``.
+                     prune: bool = False, changes_only: bool = False) -> Warehouse:
+    """Merge one day's enriched rows into ``state`` and write the result to ``root``.
+
+    A job is inserted or replaced only when its row is strictly newer.
+    Dimensions and bridges are extended from the rows the merge changed, which
+    is equivalent to rescanning the merged table as long as the previous
+    tables were complete.  With ``prune`` the links of changed jobs are
+    replaced instead of extended.
+
+    With ``changes_only`` the folder holds the changes and refers to the
+    folders of ``state`` for the rest, if it can: links are not pruned, and
+    ``state`` was itself written by a refresh and has room for a folder.
 
     A folder that is already complete is read instead of rewritten, so a
     retried day changes nothing.
@@ -299,32 +253,48 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
     root = root.rstrip("/")
     if is_complete(spark, root):
         return load_warehouse(spark, root)
-    winners, merged, dims = _merge_day(state, day, f"{root}/_changes")
-    # The writes are independent within each wave, so they run as concurrent
-    # Spark jobs: dimensions and enriched first, then the bridges from the
-    # stored dimensions (the newly numbered keys are computed once).
-    max_ids = {}
-
-    def write_dimension(name: str) -> None:
-        seen = Observation(f"max_{name}")
-        _write(dims[name].observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}", name)
-        max_ids[name] = seen.get["m"] or 0
-
-    wave = [lambda n=n: write_dimension(n) for n in DIMENSION_IDS]
-    # A refresh rewrites the whole current-state table; written without day
-    # folders its file count follows the data size, not the number of days,
-    # and date filters still prune by Parquet row-group statistics.
-    wave.append(lambda: _write(merged, f"{root}/enriched", "enriched", by_day=False))
+    whole = not changes_only or prune or not 0 < len(state.folders) < MAX_FOLDERS
+    versions = read_table(spark, state.folders[0], "enriched", *state.folders[1:]) if state.folders else state.enriched
+    # The changed rows feed every table, so they are written first.  Metrics
+    # observed on the way bound the new dimension keys.
+    seen = Observation("changes")
+    changes = f"{root}/_changes" if whole else f"{root}/enriched"
+    _write(incremental.merge_winners(versions, day).observe(
+        seen, F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.size("job_details_domain")), F.lit(0)).alias("hosts"),
+        F.coalesce(F.sum(sum((F.size(c) for c, _ in star.TECH_TYPES), F.lit(0))), F.lit(0)).alias("tags"),
+    ), changes)
+    changed = spark.read.schema(ENRICHED_SCHEMA).parquet(changes)
+    max_ids = dict(state.max_ids or {})
+
+    def write_dimension(name: str, new: DataFrame) -> None:
+        rows = getattr(state, name).unionByName(new) if whole else new
+        max_ids[name] = max(_write_dimension(rows, name, root), max_ids.get(name, 0))
+
+    # The writes of each wave are independent and run as concurrent Spark jobs.
+    wave = [lambda n=n, new=new: write_dimension(n, new) for n, new in _new_members(state, changed, seen.get).items()]
+    if whole:
+        # Written without day folders, so that the number of files follows the
+        # data size; date filters prune by Parquet row-group statistics.
+        wave.append(lambda: _write(incremental.merge_newer(state.enriched, day, winners=changed), f"{root}/enriched"))
     _run_all(wave)
-    # Stored dimensions are small Parquet tables; the planner broadcasts them
-    # from their file statistics, so no separate size check is run here.
-    jdd, jt = _bridges(state, winners, read_table(spark, root, "domains"), read_table(spark, root, "technologies"),
-                       prune, check_sizes=False)
+
+    folders = [root] if whole else [*state.folders, root]
+
+    def write_links(name: str, dimension: str, links) -> None:
+        # The planner broadcasts stored dimensions by their file statistics.
+        pairs = links(changed, read_table(spark, folders[0], dimension, *folders[1:]))
+        old = getattr(state, name)
+        if prune:
+            old = incremental.prune_links(old, changed)
+        new = incremental.new_links(old, pairs)
+        _write(old.unionByName(new) if whole else new, f"{root}/{name}")
+
     _run_all([
-        lambda: _write(jdd, f"{root}/job_details_domains", "job_details_domains"),
-        lambda: _write(jt, f"{root}/job_technologies", "job_technologies"),
+        lambda: write_links("job_details_domains", "domains", star.bridge_domains),
+        lambda: write_links("job_technologies", "technologies", partial(star.bridge_technologies, check_size=False)),
     ])
-    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
+    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids, "folders": folders}))
     return load_warehouse(spark, root)
 
 
@@ -346,7 +316,8 @@ def replay_history(spark: SparkSession, feed: DataFrame, search: DataFrame, rule
                    root: str, prune: bool = False) -> Warehouse:
     """Apply the daily refresh to every raw date in order, from empty tables.
 
-    Tables are written after every date under ``root/<date>``; a restart
+    The changes of every date are written under ``root/<date>``, from which
+    ``load_warehouse`` reads the whole tables as of that date; a restart
     continues after the last date whose folder is complete.  Each run
     enriches the dates that are not complete yet, so dates that arrived since
     the last run are not missed.
@@ -362,7 +333,8 @@ def replay_history(spark: SparkSession, feed: DataFrame, search: DataFrame, rule
         if day in done:
             state = load_warehouse(spark, folder)
             continue
-        state = refresh_and_save(spark, state, slices.filter(F.col("scraped_at") == F.lit(day)), folder, prune)
+        state = refresh_and_save(spark, state, slices.filter(F.col("scraped_at") == F.lit(day)), folder, prune,
+                                 changes_only=True)
     return state
 
 
@@ -374,5 +346,5 @@ def day_slices(spark: SparkSession, listings: DataFrame, rules: RuleSet, path: s
     distributed pass (partitioned by day, read back with partition pruning)
     gives the same tables while the regex work runs once and in parallel.
     """
-    _write(enrich.enrich_latest(conform.latest_per_job_day(listings), rules), path, "enriched")
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*[f.name for f in ENRICHED_SCHEMA.fields])
+    _write_enriched(conform.latest_per_job_day(listings), rules, path)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_SCHEMA.names)
