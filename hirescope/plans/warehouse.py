@@ -142,9 +142,11 @@ def _write_enriched(latest: DataFrame, rules: RuleSet, path: str) -> None:
 
     The rows are range-partitioned on (date, job) before the rules run: each
     task writes few dates, no date is left to one task, and sampling the
-    ranges does not evaluate the rules.
+    ranges does not evaluate the rules.  Their number is given, because rules
+    cost far more time per byte than the sizes that Spark merges ranges by tell.
     """
-    ranged = latest.repartitionByRange("scraped_at", "job_id")
+    tasks = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = latest.repartitionByRange(tasks, "scraped_at", "job_id")
     enrich.enrich_latest(ranged, rules).write.mode("overwrite").partitionBy("scraped_at").parquet(path)
 
 
