@@ -105,14 +105,18 @@ def identify(texts: DataFrame, languages: list[str], logs: np.ndarray) -> DataFr
 
     hosts = shared.filter("host IS NOT NULL").groupBy("host").agg(sums.alias("_counts")).withColumn("_parent", parent)
     parents = hosts.groupBy("_parent").agg(F.array(*[F.sum(F.col("_counts")[i]) for i in range(n)]).alias("_above"))
-    priors = hosts.join(parents, "_parent").select(
-        F.col("host").alias("_host"), smoothed(F.col("_counts"), smoothed(F.col("_above"), base)).alias("_prior"))
+    # Stored tables have a known size: the planner broadcasts small ones, and
+    # splits the rows of a frequent host when it has to shuffle.
+    priors = workspace.stored(hosts.join(parents, "_parent").select(
+        F.col("host").alias("_host"), smoothed(F.col("_counts"), smoothed(F.col("_above"), base)).alias("_prior")), "priors")
     fused = heard.join(priors, F.col("host") == F.col("_host"), "left")
     weight = F.zip_with("_text", F.coalesce("_prior", base), lambda text, prior: text + F.log(prior))
     for name in ("declared", "suffix"):
         # How often this value goes with each language, relative to the language's frequency.
-        going = (shared.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias(f"_of_{name}")).agg(sums.alias("_with"))
-                 .select(f"_of_{name}", F.zip_with(smoothed(F.col("_with"), base), base, lambda x, p: F.log(x / p)).alias(f"_{name}")))
+        going = workspace.stored(
+            shared.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias(f"_of_{name}")).agg(sums.alias("_with"))
+            .select(f"_of_{name}", F.zip_with(smoothed(F.col("_with"), base), base, lambda x, p: F.log(x / p)).alias(f"_{name}")),
+            name)
         fused = fused.join(going, F.col(name) == F.col(f"_of_{name}"), "left")
         weight = F.zip_with(weight, F.coalesce(f"_{name}", F.array_repeat(F.lit(0.0), n)), lambda a, b: a + b)
     chosen = fused.withColumn("_fused", _shares(weight))
