@@ -100,14 +100,6 @@ def best_rule(text: Column, rules: list[Rule]) -> Column:
     return expr
 
 
-def matching_names(text: Column, rules: list[Rule]) -> Column:
-    """Sorted distinct names of every rule matching ``text`` (maybe empty)."""
-    hits = [F.when(text.rlike(r.pattern), F.lit(r.name)) for r in rules if r.pattern is not None]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
-
-
 def tag_array(text: Column, rules: list[Rule], default: str = "unknown") -> Column:
     """Names of all matching rules, sorted, or ``[default]`` when none match.
 

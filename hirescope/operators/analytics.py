@@ -26,13 +26,6 @@ def _count_keys(key: Column | str) -> Column:
     return F.count_distinct(k) + F.max(k.isNull().cast("int"))
 
 
-def known_technologies(enriched: DataFrame) -> DataFrame:
-    """job_id, technology, technology_type without the 'unknown' entries."""
-    return (star.unpivot_technologies(enriched)
-            .filter(F.col("name") != UNKNOWN)
-            .select("job_id", F.col("name").alias("technology"), F.col("type").alias("technology_type")))
-
-
 def technology_demand_by_month(enriched: DataFrame) -> DataFrame:
     """Jobs per month of scraped_at, technology type and known technology."""
     rows = enriched.select(
