@@ -118,6 +118,23 @@ def rule_hit_counts(matches: DataFrame) -> DataFrame:
     return matches.groupBy("rule_set", "field", "name").agg(_count().alias("jobs"))
 
 
+def rule_overlap_matrix(matches: DataFrame) -> DataFrame:
+    """For ordered pairs of tag rules, the jobs whose description both match, and their share of the first rule's.
+
+    A job's rules are paired within its own row; their number is bounded by
+    the rule tables.  A rule paired with itself counts its jobs.
+    """
+    tags = matches.filter((F.col("field") == "description") & F.col("rule_set").isin(list(matching.TAG_SETS)))
+    jobs = tags.groupBy("job_id").agg(F.collect_set(F.struct("rule_set", "name")).alias("rules"))
+    pairs = (jobs.select("rules", F.explode("rules").alias("a")).select("a", F.explode("rules").alias("b"))
+             .groupBy("a", "b").agg(_count().alias("jobs")))
+    alone = pairs.filter("a = b").select("a", F.col("jobs").alias("jobs_a"))
+    return pairs.filter("a != b").join(alone, "a").select(
+        F.col("a.rule_set").alias("rule_set_a"), F.col("a.name").alias("name_a"),
+        F.col("b.rule_set").alias("rule_set_b"), F.col("b.name").alias("name_b"),
+        "jobs_a", "jobs", (F.col("jobs") / F.col("jobs_a")).alias("share"))
+
+
 def retag_changes(enriched: DataFrame, old_skills: DataFrame, new_skills: DataFrame) -> DataFrame:
     """Jobs whose skills differ between two skill rule tables."""
     old = matching.tag(enriched.select("job_id", "description"), old_skills, "skill_name", "old_skills")

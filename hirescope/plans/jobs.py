@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import workspace
 from hirescope.functions import text as tx
-from hirescope.operators import analytics, conform, enrich, graph, learning, matching, similarity, star, vocabulary
+from hirescope.operators import analytics, conform, enrich, graph, history, learning, matching, similarity, star, vocabulary
 from hirescope.plans import pipelines, warehouse
 from hirescope.sources import payloads
 from hirescope.streaming import refresh as refresh_stream
@@ -286,6 +286,30 @@ def approx_distinct_companies_by_month(spark: SparkSession, root: str) -> DataFr
     return analytics.approx_distinct_companies_by_month(read_table(spark, root, "raw_search"))
 
 
+def rule_overlap_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """How often two tag rules match the same description."""
+    return analytics.rule_overlap_matrix(match_rules(spark, root))
+
+
+def posting_age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How old search results say they are when they are crawled."""
+    return history.posting_age_distribution(read_table(spark, root, "raw_search"))
+
+
+def job_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The change history of every posting's texts."""
+    return history.job_versions(listings(spark, root))
+
+
+def company_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Companies that start or stop posting, per month."""
+    return history.company_churn(listings(spark, root), star.dim_companies(latest(spark, root)))
+
+
+def vacancies(spark: SparkSession, root: str) -> DataFrame:
+    """Postings of one vacancy merged, so that demand is not counted twice."""
+    return history.vacancies(enriched(spark, root), listings(spark, root))
+
 
 # ---------------------------------------------------------------- stored payloads
 
