@@ -203,7 +203,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     one length do not matter; repeated rows are separate pieces.  The result
     has one row per row of ``pieces``.
     """
-    numbered = workspace.stored(pieces, "pieces").withColumn("_row", F.monotonically_increasing_id())
+    # Numbered before they are stored: every scan then reads the same numbers, however it groups the files.
+    numbered = workspace.stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     short = F.col("length") < size
     batches = max(1, -(-numbered.filter(short).count() // BATCH_PIECES))
     dealt = numbered.filter(short).withColumn("_batch", F.pmod(F.xxhash64("_row"), F.lit(batches)))
