@@ -23,8 +23,6 @@ from hirescope.llm import rows
 PAIRS = 1 << 16
 # Byte pairs overlap and depend on each other: each counts as this part of one.
 INDEPENDENT = 0.25
-# Languages with a smaller part of the labelled texts are not learned.
-MIN_SHARE = 0.001
 # Texts that the parent domain counts for in a host's prior.
 SMOOTHING = 10.0
 
@@ -48,18 +46,23 @@ def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and the log frequency of every byte pair in each, from ``texts`` (text, language).
 
-    Without any labelled text the only language is "und" (undetermined).
+    Every labelled language is learned.  Pairs that it lacks have their
+    frequency in all texts, scaled by how many different pairs it has for its
+    size, so a language with few texts leans on the others.  Without any
+    labelled text the only language is "und" (undetermined).
     """
     known = texts.select(rows.filled("text").alias("text"), "language").filter("language IS NOT NULL")
-    per_language = known.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
-    total = per_language.agg(F.sum("n")).first()[0] or 0
-    languages = sorted(row[0] for row in per_language.filter(F.col("n") >= MIN_SHARE * total).collect()) or ["und"]
-    counts = np.ones((PAIRS, len(languages)))
-    found = (known.filter(F.col("language").isin(languages)).mapInPandas(_pair_counts, "language string, pair int, n long")
+    found = (known.mapInPandas(_pair_counts, "language string, pair int, n long")
              .groupBy("language", "pair").agg(F.sum("n").alias("n")).toArrow())
-    at = [languages.index(x) for x in found["language"].to_pylist()]
-    counts[found["pair"].to_numpy(), at] += found["n"].to_numpy()
-    return languages, np.log(counts / counts.sum(0))
+    labels = found["language"].to_pylist()
+    languages = sorted(set(labels)) or ["und"]
+    place = {language: i for i, language in enumerate(languages)}
+    counts = np.zeros((PAIRS, len(languages)))
+    counts[found["pair"].to_numpy(), [place[x] for x in labels]] = found["n"].to_numpy()
+    everywhere = counts.sum(1) + 1
+    different = np.maximum(np.count_nonzero(counts, 0), 1)
+    smoothed = counts + different * (everywhere / everywhere.sum())[:, None]
+    return languages, np.log(smoothed / smoothed.sum(0))
 
 
 def text_evidence(text: Column, logs: np.ndarray) -> Column:
