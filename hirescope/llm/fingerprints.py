@@ -6,7 +6,7 @@ a power of two.  The order of paragraphs does not matter, and a paragraph is
 inserted or deleted by adding or subtracting its vector.
 
 The vector has two kinds of parts.  LANES seeded hashes of the whole paragraph
-decide equality.  The rest tally, over the paragraph's runs of words, how often
+decide equality.  The rest tally, over the paragraph's overlapping runs of words, how often
 each of 64 hash bits is set (two tallies to a long, then the number of runs).
 The difference of two documents' tallies grows with the number of runs that
 they do not share, so it measures how alike the documents are.
@@ -23,8 +23,9 @@ from hirescope.operators.ids import dense_ids
 
 LANES, TALLIES = 8, 32
 LOW = (1 << 32) - 1
-# Up to four words of one paragraph.
-RUN = r"\S+(?:[^\S\n]+\S+){0,3}"
+# Up to four words of one paragraph, from every word on: an inserted or deleted
+# word changes only the runs around it.
+RUN = r"(?<!\S)(?=(\S+(?:[^\S\n]+\S+){0,3}))"
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -40,7 +41,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> D
     text = rows.filled(text_col)
     runs = (texts.select(*keys, text.alias("_text"), F.filter(F.split(text, "\n"), lambda p: p != "").alias("_paragraphs"))
             .select(*keys, "_text", F.array(*map(lane, range(LANES))).alias("_lanes"))
-            .select(*keys, "_lanes", F.explode_outer(F.regexp_extract_all("_text", F.lit(RUN), F.lit(0))).alias("_run"))
+            .select(*keys, "_lanes", F.explode_outer(F.regexp_extract_all("_text", F.lit(RUN), F.lit(1))).alias("_run"))
             .select(*keys, "_lanes", F.when(F.col("_run").isNotNull(), F.xxhash64("_run")).alias("_bits")))
     # Long sums of one row per run are compiled code and combine before the shuffle.
     tallies = [F.coalesce(F.sum(F.shiftrightunsigned("_bits", i).bitwiseAND(F.lit(1 | 1 << 32))), F.lit(0))
