@@ -27,7 +27,8 @@ RULES = [
 # Comments and scripts are consumed whole, so that tags in them do not count.
 DECLARED = (r"(?is)<!--.*?-->|<script\b.*?</script>|"
             r"<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)|"
-            r"<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)")
+            r"<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)|"
+            r"<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)")
 
 
 def host(url: str | Column) -> Column:
@@ -48,11 +49,40 @@ def spelling(url: str | Column) -> Column:
                     F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path that starts with a slash, its segments "." and ".." applied."""
+    segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(F.slice(segments, F.lit(2), F.size(segments)), F.array().cast("array<string>"), lambda done, x: (
+        F.when(x == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(x == ".", done).otherwise(F.concat(done, F.array(x)))))
+    return F.concat(F.lit("/"), F.array_join(walked, "/"))
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """The absolute address of a link ``target`` on a page at ``base``."""
+    site = F.regexp_extract(base, r"(?s)^([^:/?#]*://[^/?#]*)", 1)
+    of_target, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.regexp_replace(path(base), r"[^/]*$", "")
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(base, "^([^:]*:)", 1), target))
+            .when(F.startswith(target, F.lit("/")), F.concat(site, without_dots(of_target), rest))
+            .when(F.startswith(target, F.lit("?")), F.concat(site, path(base), target))
+            .when(F.startswith(target, F.lit("#")), F.concat(F.regexp_extract(base, r"(?s)^([^#]*)", 1), target))
+            .otherwise(F.concat(site, without_dots(F.concat(F.when(folder == "", "/").otherwise(folder), of_target)), rest)))
+
+
 def declared_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """url, alias: absolute redirect and canonical-link targets that the pages declare."""
-    tags = F.concat(*[F.regexp_extract_all(rows.filled(html_col), F.lit(DECLARED), F.lit(i)) for i in (1, 2)])
-    return (pages.select(F.col(url_col).alias("url"), F.explode(tags).alias("alias"))
-            .filter(F.col("url").isNotNull() & F.contains("alias", F.lit("://"))))
+    """url, alias: redirect and canonical-link targets that the pages declare, as absolute addresses.
+
+    Relative targets start from the page's address, or from its base tag.
+    """
+    canonical, refresh, base = (F.filter(F.regexp_extract_all(rows.filled(html_col), F.lit(DECLARED), F.lit(i)), lambda x: x != "")
+                                for i in (1, 2, 3))
+    return (pages.select(F.col(url_col).alias("url"), F.get(base, F.lit(0)).alias("base"),
+                         F.explode(F.concat(canonical, refresh)).alias("target"))
+            .withColumn("base", F.when(F.col("base").isNull(), F.col("url")).otherwise(resolved(F.col("url"), F.col("base"))))
+            .select("url", resolved(F.col("base"), F.col("target")).alias("alias"))
+            .filter(F.col("url").rlike("^[^:/?#]*://") & F.col("alias").rlike("^[^:/?#]+://")))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
