@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hirescope.operators import conform, enrich
+from hirescope.plans import pipelines
 from hirescope.sources.tables import read_raw, read_rules
 
 
@@ -30,3 +31,12 @@ def test_enrichment_reads_only_needed_columns(spark, sf0001):
     plan = _plan(enrich.enrich_listings(raw.feed, raw.search, rules))
     assert "isJobDescriptionOnJobindex" not in plan
     assert "detected_extensions_posted_at" not in plan
+
+
+def test_backfill_is_written_in_parallel(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(pipelines.landing, "read_raw_table", lambda *_: None)
+    monkeypatch.setattr(pipelines.warehouse, "full_rebuild", lambda *_: None)
+    responses = spark.read.parquet(f"{sf0001}/search_responses.parquet").repartition(4)
+    pipelines.historic_backfill(spark, responses, None, "2024-10-01", f"{tmp_path}/backfill.ndjson", f"{tmp_path}/raw", f"{tmp_path}/wh")
+    assert len(list((tmp_path / "backfill.ndjson").glob("part-*"))) > 1
+    assert spark.read.parquet(f"{tmp_path}/raw/raw_search").count() == pipelines.search_day_records(responses, "2024-10-01").count() > 0
