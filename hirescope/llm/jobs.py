@@ -1,7 +1,8 @@
 """One job per corpus operator: reads a corpus folder and returns the whole result.
 
 A corpus folder holds ``documents`` (doc_id, text, lang, source), ``labels``
-(doc_id, toxic) and ``pages`` (page_id, url, html) as ``<table>.parquet``.
+(doc_id, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding) as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope.llm import (
-    exact_dedup, fingerprints, language_id, language_model, mixing, packing, secrets, simhash, toxicity, url_filters,
+    exact_dedup, fingerprints, language_id, language_model, mixing, packing, secrets, sentence_pieces, simhash, toxicity,
+    url_filters, whitening,
 )
 from hirescope.sources.tables import read_table
 
@@ -22,6 +24,11 @@ def token_ranks(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model of ``folder`` (by default the one TOKENIZER_DIR names)."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stands for each distinct text."""
     return exact_dedup.duplicate_report(read_table(spark, root, "documents"))
@@ -75,3 +82,13 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log-probabilities of all texts; a seventh of them is held out of training."""
     return language_model.score_texts(read_table(spark, root, "documents"), "crc32(CAST(doc_id AS string)) % 7 = 2")
+
+
+def sentence_piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded in sentence pieces and decoded again, as digests."""
+    return sentence_pieces.piece_report(read_table(spark, root, "documents"), piece_model())
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in their first principal components, scaled to unit variance."""
+    return whitening.whitening_report(read_table(spark, root, "embeddings"))
