@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import workspace
 from hirescope.functions import text as tx
-from hirescope.operators import analytics, conform, enrich, graph, history, learning, matching, similarity, star, vocabulary
-from hirescope.plans import pipelines, warehouse
+from hirescope.operators import (
+    accounting, analytics, conform, enrich, graph, history, incremental, learning, matching, similarity, star, vocabulary,
+)
+from hirescope.plans import pipelines, replay, warehouse
 from hirescope.sources import payloads
 from hirescope.streaming import refresh as refresh_stream
 from hirescope.streaming import sightings
@@ -217,7 +219,17 @@ def replay_history(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Daily refresh applied to every raw date in order; returns the final enriched table."""
     raw = read_raw(spark, root)
     target = out or workspace.new_folder(spark, "replay")
-    return warehouse.replay_history(spark, raw.feed, raw.search, read_rules(spark, root), target).enriched
+    return replay.replay_history(spark, raw.feed, raw.search, read_rules(spark, root), target).tables(spark).enriched
+
+
+def stale_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links that a replay of daily refreshes keeps although the job's current posting lacks them.
+
+    From empty tables the newest row of every job and day wins its refresh,
+    so all versions of a job are known without replaying.
+    """
+    versions = enrich.enrich_latest(conform.latest_per_job_day(listings(spark, root)), read_rules(spark, root))
+    return incremental.stale_links(versions)
 
 
 # ---------------------------------------------------------------- reports
@@ -338,6 +350,11 @@ def search_records(spark: SparkSession, root: str, run_date: str = "2025-01-02")
     return pipelines.search_day_records(read_table(spark, root, "search_responses"), run_date)
 
 
+def crawl_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every stored crawl page and item."""
+    return accounting.crawl_accounting(*[read_table(spark, root, t) for t in ("feed_pages", "html_pages", "search_responses")])
+
+
 def extract_feed_day(spark: SparkSession, root: str, run_date: str = "2025-01-02",
                      landing_root: str | None = None) -> DataFrame:
     """Feed extraction for one day into a landing folder; returns the file read back."""

@@ -1,4 +1,4 @@
-"""The warehouse as a set of tables: full rebuild, daily refresh and replay.
+"""The warehouse as a set of tables: full rebuild and daily refresh.
 
 Stored tables: ``enriched`` (partitioned by ``scraped_at``), ``companies``,
 ``domains``, ``technologies``, ``job_details_domains`` and
@@ -9,33 +9,27 @@ Each build is written to its own folder; a refresh reads the previous folder
 and writes a new one, so a failed or repeated run never damages the tables
 it reads, and a retry of the same date is repeatable.
 
-A replay or a stream refreshes many dates in a row.  There a refresh writes
-only its changes: new versions of jobs, new dimension rows and new links.  The
-folder's marker names the folders that make up the tables as of that date; at
-most ``MAX_FOLDERS`` of them, since the next refresh then writes whole tables.
+``plans.replay`` refreshes many dates in a row and writes only their changes.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirescope import workspace
 from hirescope.operators import conform, enrich, incremental, star, vocabulary
 from hirescope.sources import storage
 from hirescope.sources.tables import RuleSet
 
 STORED_TABLES = ["enriched", "companies", "domains", "technologies", "job_details_domains", "job_technologies"]
 DONE_MARKER = "_WAREHOUSE_DONE"
-MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -48,8 +42,6 @@ class Warehouse:
     job_technologies: DataFrame
     # Largest surrogate id per dimension when known (recorded at save time).
     max_ids: dict | None = None
-    # Folders that hold the rows, oldest first, when refreshes may add changes to them.
-    folders: tuple[str, ...] = ()
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STORED_TABLES}
@@ -137,43 +129,35 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _write_enriched(latest: DataFrame, rules: RuleSet, path: str) -> None:
-    """Enrich ``latest`` and store it in one folder per date.
+def write_enriched(latest: DataFrame, rules: RuleSet, path: str, day_folders: bool = True) -> None:
+    """Enrich ``latest`` and store it, by default in one folder per date.
 
     The rows are range-partitioned on (date, job) before the rules run: each
     task writes few dates, no date is left to one task, and sampling the
-    ranges does not evaluate the rules.  Their number is given, because rules
+    ranges does not evaluate the rules.  So date filters skip most files also
+    without day folders.  Their number is given, because rules
     cost far more time per byte than the sizes that Spark merges ranges by tell.
     """
     tasks = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = latest.repartitionByRange(tasks, "scraped_at", "job_id")
-    enrich.enrich_latest(ranged, rules).write.mode("overwrite").partitionBy("scraped_at").parquet(path)
+    writer = enrich.enrich_latest(ranged, rules).write.mode("overwrite")
+    (writer.partitionBy("scraped_at") if day_folders else writer).parquet(path)
 
 
 DIMENSION_IDS = {"companies": "company_id", "domains": "domain_id", "technologies": "tech_id"}
 
 
-def read_table(spark: SparkSession, root: str, name: str, *more: str) -> DataFrame:
-    """The rows of a table under ``root`` and under the folders ``more``."""
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(*[f"{folder.rstrip('/')}/{name}" for folder in (root, *more)])
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of a table under ``root``."""
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}")
     return df.select(*ENRICHED_SCHEMA.names) if name == "enriched" else df
 
 
-def newest_versions(enriched: DataFrame) -> DataFrame:
-    """One row per job of a table that holds a row for each refresh that changed the job."""
-    newest = Window.partitionBy("job_id").orderBy(F.desc("scraped_at"))
-    return enriched.withColumn("_nth", F.row_number().over(newest)).filter("_nth = 1").drop("_nth")
-
-
 def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The tables as of a complete folder, with the largest ids that its marker records."""
     marker = storage.read_marker(spark, f"{root.rstrip('/')}/{DONE_MARKER}")
     saved = json.loads(marker) if marker else {}
-    folders = saved.get("folders", [])
-    tables = {name: read_table(spark, folders[0] if folders else root, name, *folders[1:]) for name in STORED_TABLES}
-    if len(folders) > 1:
-        tables["enriched"] = newest_versions(tables["enriched"])
-    return Warehouse(**tables, max_ids=saved.get("max_ids"), folders=tuple(folders))
+    return Warehouse(**{name: read_table(spark, root, name) for name in STORED_TABLES}, max_ids=saved.get("max_ids"))
 
 
 def is_complete(spark: SparkSession, root: str) -> bool:
@@ -193,7 +177,7 @@ def full_rebuild(spark: SparkSession, feed: DataFrame, search: DataFrame, rules:
     # An empty marker: the folder is not complete until all tables are replaced.
     if is_complete(spark, root):
         storage.write_marker(spark, f"{root}/{DONE_MARKER}")
-    _write_enriched(conform.latest_per_job(conform.conformed_listings(feed, search)), rules, f"{root}/enriched")
+    write_enriched(conform.latest_per_job(conform.conformed_listings(feed, search)), rules, f"{root}/enriched")
     wh = star_tables(read_table(spark, root, "enriched"))
     max_ids = {name: _write_dimension(getattr(wh, name), name, root) for name in DIMENSION_IDS}
     for name in ("job_details_domains", "job_technologies"):
@@ -236,7 +220,7 @@ def daily_refresh(spark: SparkSession, state: Warehouse, feed: DataFrame, search
 
 
 def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root: str,
-                     prune: bool = False, changes_only: bool = False) -> Warehouse:
+                     prune: bool = False) -> Warehouse:
     """Merge one day's enriched rows into ``state`` and write the result to ``root``.
 
     A job is inserted or replaced only when its row is strictly newer.
@@ -245,23 +229,17 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
     tables were complete.  With ``prune`` the links of changed jobs are
     replaced instead of extended.
 
-    With ``changes_only`` the folder holds the changes and refers to the
-    folders of ``state`` for the rest, if it can: links are not pruned, and
-    ``state`` was itself written by a refresh and has room for a folder.
-
     A folder that is already complete is read instead of rewritten, so a
     retried day changes nothing.
     """
     root = root.rstrip("/")
     if is_complete(spark, root):
         return load_warehouse(spark, root)
-    whole = not changes_only or prune or not 0 < len(state.folders) < MAX_FOLDERS
-    versions = read_table(spark, state.folders[0], "enriched", *state.folders[1:]) if state.folders else state.enriched
     # The changed rows feed every table, so they are written first.  Metrics
     # observed on the way bound the new dimension keys.
     seen = Observation("changes")
-    changes = f"{root}/_changes" if whole else f"{root}/enriched"
-    _write(incremental.merge_winners(versions, day).observe(
+    changes = f"{root}/_changes"
+    _write(incremental.merge_winners(state.enriched, day).observe(
         seen, F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(F.size("job_details_domain")), F.lit(0)).alias("hosts"),
         F.coalesce(F.sum(sum((F.size(c) for c, _ in star.TECH_TYPES), F.lit(0))), F.lit(0)).alias("tags"),
@@ -270,83 +248,33 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
     max_ids = dict(state.max_ids or {})
 
     def write_dimension(name: str, new: DataFrame) -> None:
-        rows = getattr(state, name).unionByName(new) if whole else new
-        max_ids[name] = max(_write_dimension(rows, name, root), max_ids.get(name, 0))
+        max_ids[name] = _write_dimension(getattr(state, name).unionByName(new), name, root)
 
     # The writes of each wave are independent and run as concurrent Spark jobs.
     wave = [lambda n=n, new=new: write_dimension(n, new) for n, new in _new_members(state, changed, seen.get).items()]
-    if whole:
-        # Written without day folders, so that the number of files follows the
-        # data size; date filters prune by Parquet row-group statistics.
-        wave.append(lambda: _write(incremental.merge_newer(state.enriched, day, winners=changed), f"{root}/enriched"))
-    _run_all(wave)
-
-    folders = [root] if whole else [*state.folders, root]
+    # Written without day folders, so that the number of files follows the
+    # data size; date filters prune by Parquet row-group statistics.
+    wave.append(lambda: _write(incremental.merge_newer(state.enriched, day, winners=changed), f"{root}/enriched"))
+    run_all(wave)
 
     def write_links(name: str, dimension: str, links) -> None:
         # The planner broadcasts stored dimensions by their file statistics.
-        pairs = links(changed, read_table(spark, folders[0], dimension, *folders[1:]))
+        pairs = links(changed, read_table(spark, root, dimension))
         old = getattr(state, name)
         if prune:
             old = incremental.prune_links(old, changed)
-        new = incremental.new_links(old, pairs)
-        _write(old.unionByName(new) if whole else new, f"{root}/{name}")
+        _write(incremental.append_bridge(old, pairs), f"{root}/{name}")
 
-    _run_all([
+    run_all([
         lambda: write_links("job_details_domains", "domains", star.bridge_domains),
         lambda: write_links("job_technologies", "technologies", partial(star.bridge_technologies, check_size=False)),
     ])
-    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids, "folders": folders}))
+    storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
     return load_warehouse(spark, root)
 
 
-def _run_all(steps) -> None:
+def run_all(steps) -> None:
     """Run independent write steps as concurrent Spark jobs; re-raise failures."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         for f in [pool.submit(step) for step in steps]:
             f.result()
-
-
-def raw_dates(feed: DataFrame, search: DataFrame) -> list[_dt.date]:
-    """Distinct sighting dates of both raw tables, oldest first (one row per day)."""
-    days = (feed.select(F.col("scrapedAt").alias("d")).unionByName(search.select(F.col("scrapedAt").alias("d")))
-            .filter(F.col("d").isNotNull()).distinct())
-    return sorted(r["d"] for r in days.collect())
-
-
-def replay_history(spark: SparkSession, feed: DataFrame, search: DataFrame, rules: RuleSet,
-                   root: str, prune: bool = False) -> Warehouse:
-    """Apply the daily refresh to every raw date in order, from empty tables.
-
-    The changes of every date are written under ``root/<date>``, from which
-    ``load_warehouse`` reads the whole tables as of that date; a restart
-    continues after the last date whose folder is complete.  Each run
-    enriches the dates that are not complete yet, so dates that arrived since
-    the last run are not missed.
-    """
-    root = root.rstrip("/")
-    days = raw_dates(feed, search)
-    done = {day for day in days if is_complete(spark, f"{root}/{day.isoformat()}")}
-    listings = conform.conformed_listings(feed, search).filter(~F.col("scraped_at").isin(sorted(done)))
-    slices = day_slices(spark, listings, rules, f"{root}/_day_slices-{uuid.uuid4().hex[:12]}") if len(done) < len(days) else None
-    state = empty_warehouse(spark)
-    for day in days:
-        folder = f"{root}/{day.isoformat()}"
-        if day in done:
-            state = load_warehouse(spark, folder)
-            continue
-        state = refresh_and_save(spark, state, slices.filter(F.col("scraped_at") == F.lit(day)), folder, prune,
-                                 changes_only=True)
-    return state
-
-
-def day_slices(spark: SparkSession, listings: DataFrame, rules: RuleSet, path: str) -> DataFrame:
-    """Enriched newest row per job and day, for every day, stored once under ``path``.
-
-    Each day's refresh merges exactly the rows ``enrich_day`` would build
-    from that day's sightings alone, so enriching all days in one
-    distributed pass (partitioned by day, read back with partition pruning)
-    gives the same tables while the regex work runs once and in parallel.
-    """
-    _write_enriched(conform.latest_per_job_day(listings), rules, path)
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path).select(*ENRICHED_SCHEMA.names)
