@@ -10,14 +10,17 @@ databases, skills) all count.
 Rule tables are small by design (tens of rows), so the operators fold them
 into one projection: a CASE chain for ranked rules and an array of
 ``when(rlike)`` for tags.  That needs no shuffle and no join.  The tables are
-read to the driver only behind a size check (``MAX_FOLDED_RULES``); larger
-tables go through a broadcast theta join instead (see ``operators.matching``).
+read to the driver only behind a size check (``MAX_FOLDED_RULES``).  Larger
+tables are indexed by character runs that their patterns require, so that a
+text meets only rules that can match it (see ``operators.matching``).
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +85,83 @@ def collect_rule_sets(frames: dict[str, tuple[DataFrame, str, str | None]],
     return out
 
 
+# Characters of a required run that the index uses.
+KEY_LENGTH = 4
+# The pieces of a Java pattern: quantifier, start of a group, class, escape, any other character.
+_PIECE = re.compile(r"(?s)(?P<many>[*?]|\{0)|(?P<more>[+{])|(?P<flags>\(\?[a-wyz]+\))|(?P<look>\(\?<?[=!])|"
+                    r"(?P<open>\((?:\?(?:[:>]|<[A-Za-z]\w*>))?(?!\?))|(?P<close>\))|(?P<or>\|)|(?P<class>\[\^?\]?(?:\\.|[^\[\]\\])*\])|"
+                    r"(?P<known>\\(?:[sSdDwWbBhHvVRAzZGtnrfe]|[^A-Za-z0-9]))|(?P<plain>[^\\\[(])")
+
+
+def required_runs(pattern: str) -> list[str]:
+    """Runs of a-z and 0-9 of which every match of ``pattern`` holds at least one, ignoring case.
+
+    [''] if there are none or the pattern uses syntax that is not analysed.
+    """
+    pieces, at = [], 0
+    while at < len(pattern):
+        found = _PIECE.match(pattern, at)
+        if not found:
+            return [""]
+        pieces.append((found.lastgroup, found[0]))
+        at = found.end()
+    pieces.append(("close", ""))
+    if sum(kind in ("open", "look") for kind, _ in pieces) != sum(kind == "close" for kind, _ in pieces) - 1:
+        return [""]
+
+    def worth(runs: list[str]) -> int:
+        return min(map(len, runs), default=0)
+
+    def alternatives(i: int) -> tuple[list[str], int]:
+        """What the group that begins at piece ``i`` requires, and the piece after it."""
+        whole, best, run = [], [""], ""
+        while True:
+            kind, text = pieces[i]
+            i += 1
+            follows = pieces[i][0] if i < len(pieces) else ""
+            if kind == "plain" and re.fullmatch("[A-Za-z0-9]", text) and follows != "many":
+                run += text.lower()
+                if follows != "more":
+                    continue
+            best, run = max(best, [run], key=worth), ""
+            if kind in ("open", "look"):
+                inner, i = alternatives(i)
+                if kind == "open" and pieces[i][0] != "many":
+                    best = max(best, inner, key=worth)
+            elif kind in ("or", "close"):
+                whole += best
+                best = [""]
+                if kind == "close":
+                    return whole, i
+            elif text in ("{", "{0"):
+                while pieces[i][1] != "}" and i < len(pieces) - 1:
+                    i += 1
+
+    runs, end = alternatives(0)
+    return sorted(set(runs)) if end == len(pieces) and worth(runs) else [""]
+
+
+def index_keys(pattern: Column) -> Column:
+    """The index keys of a rule's pattern: the first characters of its required runs."""
+
+    @F.pandas_udf("array<string>")
+    def keys(patterns: pd.Series) -> pd.Series:
+        return patterns.map(lambda p: sorted({run[:KEY_LENGTH] for run in required_runs(p)}))
+
+    return keys(pattern)
+
+
+def text_keys(text: Column) -> Column:
+    """Every index key that a rule matching ``text`` can have."""
+    # Letters that regular expressions take for i, s and k when they ignore case.
+    folded = F.translate(F.lower(F.translate(text, "\u0130\u017f\u0131\u212a", "isik")), "\u0131", "i")
+    runs = F.array_distinct(F.regexp_extract_all(folded, F.lit("[a-z0-9]+"), 0))
+    parts = F.transform(runs, lambda run: F.flatten(F.transform(
+        F.sequence(F.lit(1), F.length(run)), lambda i: F.transform(
+            F.sequence(F.lit(1), F.lit(KEY_LENGTH)), lambda n: F.substr(run, i, n)))))
+    return F.array_distinct(F.concat(F.array(F.lit("")), F.flatten(parts)))
+
+
 def best_rule(text: Column, rules: list[Rule]) -> Column:
     """``struct(rule_id, rule_name)`` of the lowest-id rule matching ``text``.
 

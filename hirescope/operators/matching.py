@@ -1,9 +1,10 @@
 """Rule matching: classification by ranked rules and tagging by tag rules.
 
-Small rule tables are folded into one projection (no shuffle, no join).  A
-rule table larger than ``MAX_FOLDED_RULES`` is matched with a broadcast
-theta join (``text rlike pattern``) followed by a grouped minimum or set; the
-two paths give identical results.
+Small rule tables are folded into one projection (no shuffle, no join).  Of a
+rule table larger than ``MAX_FOLDED_RULES`` each text meets, by an equi-join on
+short character runs, the rules whose patterns require a run that it has; only
+these are tested.  The two paths give identical results, for any number of
+rules.
 """
 
 from __future__ import annotations
@@ -16,10 +17,15 @@ from hirescope.functions.rules import (
     TooManyRules,
     best_rule,
     collect_rules,
+    index_keys,
     tag_array,
+    text_keys,
 )
+from hirescope.operators.ids import bounded_broadcast
 from hirescope.sources.tables import RuleSet
 
+# Rule keys that are broadcast at most; the planner joins more of them as it sees fit.
+MAX_BROADCAST_KEYS = 500_000
 UNKNOWN_ID = 1
 UNKNOWN = "unknown"
 
@@ -60,6 +66,23 @@ def rule_tables(rules: RuleSet) -> DataFrame:
     return out
 
 
+def indexed_matches(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``texts`` (text and others) with each of ``rules`` (pattern and others) that matches.
+
+    A match may be returned more than once.
+    """
+    keyed = rules.filter("pattern IS NOT NULL").withColumn("_key", F.explode(index_keys(F.col("pattern"))))
+    met = (texts.filter("text IS NOT NULL").withColumn("_key", F.explode(text_keys(F.col("text"))))
+           .join(bounded_broadcast(keyed, MAX_BROADCAST_KEYS), "_key"))
+    return met.filter(F.expr("text rlike pattern")).drop("_key", "text", "pattern")
+
+
+def _field_texts(listings: DataFrame) -> DataFrame:
+    """job_id, field and text: both texts of every listing."""
+    return listings.select("job_id", F.inline(F.array(*[
+        F.struct(F.lit(field).alias("field"), F.col(field).alias("text")) for field in ("title", "description")])))
+
+
 # ---------------------------------------------------------------- ranked rules
 
 def classify_columns(title: Column, description: Column, rules: list[Rule],
@@ -74,17 +97,9 @@ def classify_columns(title: Column, description: Column, rules: list[Rule],
 
 def _classify_by_join(listings: DataFrame, rules: DataFrame, name_col: str, id_col: str,
                       id_name: str, name_name: str) -> DataFrame:
-    """Theta-join path for rule tables too large to fold."""
-    r = F.broadcast(rules.select(
-        F.col(id_col).cast("bigint").alias("_rid"), F.col(name_col).alias("_rname"), F.col("pattern").alias("_pat")))
-    texts = listings.select(
-        "job_id",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("field"), F.col("title").alias("text")),
-            F.struct(F.lit(1).alias("field"), F.col("description").alias("text")),
-        )).alias("t"),
-    ).select("job_id", "t.field", "t.text")
-    hits = texts.join(r, F.expr("text rlike _pat"))
+    """Indexed path for rule tables too large to fold."""
+    r = rules.select(F.col(id_col).cast("bigint").alias("_rid"), F.col(name_col).alias("_rname"), "pattern")
+    hits = indexed_matches(_field_texts(listings), r).withColumn("field", F.col("field") != "title")
     best = (hits.groupBy("job_id").agg(F.min(F.struct("field", "_rid", "_rname")).alias("_b"))
             .withColumnRenamed("job_id", "_b_job_id"))
     return (listings.join(best, listings["job_id"].eqNullSafe(best["_b_job_id"]), "left")
@@ -121,9 +136,8 @@ def classify_level(listings: DataFrame, levels: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- tag rules
 
 def _tag_by_join(listings: DataFrame, rules: DataFrame, name_col: str, out: str) -> DataFrame:
-    r = F.broadcast(rules.select(F.col(name_col).alias("_tname"), F.col("pattern").alias("_pat")))
-    hits = (listings.select("job_id", "description")
-            .join(r, F.expr("description rlike _pat"))
+    r = rules.select(F.col(name_col).alias("_tname"), "pattern")
+    hits = (indexed_matches(listings.select("job_id", F.col("description").alias("text")), r)
             .groupBy("job_id").agg(F.array_sort(F.collect_set("_tname")).alias("_tags"))
             .withColumnRenamed("job_id", "_t_job_id"))
     return (listings.join(hits, listings["job_id"].eqNullSafe(hits["_t_job_id"]), "left")
@@ -168,43 +182,56 @@ def match_rules(listings: DataFrame, rules: RuleSet) -> DataFrame:
     """One row per job, rule set, field and matching rule name.
 
     Each rule is tested once per text; a rule matching several times gives
-    one row.  Computed as one projection of match structs, then ``explode``.
+    one row.  Small rule tables are one projection of match structs, then
+    ``explode``.
     """
-    entries = []
+    entries, large = [], []
     for rule_set, df in _rule_frames(rules).items():
         if rule_set in RANKED_SETS:
             name_col, id_col = RANKED_SETS[rule_set]
         else:
             name_col, id_col = TAG_SETS[rule_set][0], None
-        for r in collect_rules(df, name_col, id_col, limit=10_000):
-            if r.pattern is None:
-                continue
-            for field in _fields_of(rule_set):
-                entries.append(F.when(
-                    F.col(field).rlike(r.pattern),
-                    F.struct(F.lit(rule_set).alias("rule_set"), F.lit(field).alias("field"), F.lit(r.name).alias("name")),
-                ))
-    if not entries:
-        return listings.select("job_id").limit(0).select(
-            "job_id", F.lit("").alias("rule_set"), F.lit("").alias("field"), F.lit("").alias("name"))
-    hits = F.array_distinct(F.array_compact(F.array(*entries)))
-    return (listings.select("job_id", F.explode(hits).alias("m"))
-            .select("job_id", "m.rule_set", "m.field", "m.name"))
+        try:
+            folded = collect_rules(df, name_col, id_col)
+        except TooManyRules:
+            texts = _field_texts(listings).filter(F.col("field").isin(_fields_of(rule_set)))
+            large.append(indexed_matches(texts, df.select(F.lit(rule_set).alias("rule_set"), F.col(name_col).alias("name"), "pattern"))
+                         .select("job_id", "rule_set", "field", "name").distinct())
+            continue
+        entries += [F.when(F.col(field).rlike(r.pattern), F.struct(
+            F.lit(rule_set).alias("rule_set"), F.lit(field).alias("field"), F.lit(r.name).alias("name")))
+            for r in folded if r.pattern is not None for field in _fields_of(rule_set)]
+    none = F.lit(None).cast("struct<rule_set:string,field:string,name:string>")
+    hits = F.array_distinct(F.array_compact(F.array(none, *entries)))
+    found = listings.select("job_id", F.explode(hits).alias("m")).select("job_id", "m.rule_set", "m.field", "m.name")
+    for part in large:
+        found = found.unionByName(part)
+    return found
 
 
 def best_rule_match(listings: DataFrame, roles: DataFrame, levels: DataFrame) -> DataFrame:
     """Lowest-id matching role and level rule per job and field (no row when none)."""
-    parts = []
+    parts, large = [], []
     for rule_set, df in (("role", roles), ("level", levels)):
         name_col, id_col = RANKED_SETS[rule_set]
-        folded = collect_rules(df, name_col, id_col, limit=10_000)
+        try:
+            folded = collect_rules(df, name_col, id_col)
+        except TooManyRules:
+            rules = df.select(F.struct(F.col(id_col).cast("bigint").alias("rule_id"), F.col(name_col).alias("rule_name")).alias("_r"), "pattern")
+            large.append(indexed_matches(_field_texts(listings), rules).groupBy("job_id", "field").agg(F.min("_r").alias("_r"))
+                         .select("job_id", F.lit(rule_set).alias("rule_set"), "field", "_r.rule_id", "_r.rule_name"))
+            continue
         for field in ("title", "description"):
             b = best_rule(F.col(field), folded)
             parts.append(F.when(b.isNotNull(), F.struct(
                 F.lit(rule_set).alias("rule_set"), F.lit(field).alias("field"),
                 b["rule_id"].alias("rule_id"), b["rule_name"].alias("rule_name"))))
-    return (listings.select("job_id", F.explode(F.array_compact(F.array(*parts))).alias("m"))
-            .select("job_id", "m.rule_set", "m.field", "m.rule_id", "m.rule_name"))
+    none = F.lit(None).cast("struct<rule_set:string,field:string,rule_id:bigint,rule_name:string>")
+    found = (listings.select("job_id", F.explode(F.array_compact(F.array(none, *parts))).alias("m"))
+             .select("job_id", "m.rule_set", "m.field", "m.rule_id", "m.rule_name"))
+    for part in large:
+        found = found.unionByName(part)
+    return found
 
 
 # ---------------------------------------------------------------- DuckDB oracle

@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from hirescope.plans import warehouse
+from hirescope.plans import replay, warehouse
 from hirescope.sources.tables import RAW_FEED_SCHEMA, RAW_SEARCH_SCHEMA, read_rules
 from hirescope.streaming import refresh as stream
 from tests.conftest import data_dir
@@ -157,7 +157,7 @@ def test_refresh_with_prune(spark, refreshed, raw, rules, scratch_dir):
 
 def test_replay_matches_rebuild(spark, raw, rules, rebuilt, scratch_dir):
     feed, search = raw
-    replayed = warehouse.replay_history(spark, feed, search, rules, f"{scratch_dir}/golden-replay")
+    replayed = replay.replay_history(spark, feed, search, rules, f"{scratch_dir}/golden-replay").tables(spark)
     cols = rebuilt.enriched.columns
     assert sorted(map(tuple, replayed.enriched.select(cols).collect())) == \
         sorted(map(tuple, rebuilt.enriched.select(cols).collect()))
