@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.packing_report(docs, jobs.token_ranks())
+    return packing.packing_report(docs, jobs.tokenizer_file())
 
 
 STAGES = [

@@ -19,9 +19,9 @@ from hirescope.llm import (
 from hirescope.sources.tables import read_table
 
 
-def token_ranks(folder: str | None = None) -> bytes:
-    """The byte-level BPE rank file of ``folder`` (by default the one TOKENIZER_DIR names)."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+def tokenizer_file(folder: str | None = None) -> str:
+    """The byte-level BPE tokenizer of ``folder`` (by default the one TOKENIZER_DIR names)."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -51,7 +51,7 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    return packing.packing_report(read_table(spark, root, "documents"), token_ranks())
+    return packing.packing_report(read_table(spark, root, "documents"), tokenizer_file())
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -10,17 +10,22 @@ removes the sequences that then use a piece twice, and places the displaced
 pieces by best fit.  Every batch of pieces evolves on several islands in
 separate tasks; between epochs each island's best packing migrates to the
 next island.  Lengths are matched back to pieces with an equi-join.
+
+Every batch leaves a sequence or so that is not full.  The pieces of all such
+sequences are packed once more, together.
 """
 
 from __future__ import annotations
 
-import base64
-from collections.abc import Iterator
+import json
+import re
+from collections.abc import Callable, Iterator
 from random import Random
 
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,38 +36,59 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 BATCH_PIECES = 4096
 ISLANDS, EPOCHS, CROSSOVERS = 2, 2, 12
+# White space of this length is left to the slower library.
+LONG_SPACE = 10_000
 # How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-
+def encoder(tokenizer: str) -> Callable[[str], list[int]]:
+    """The function that encodes a text as a tokenizers file with byte-level BPE does.
 
-def token_ids(text: Column, ranks: bytes) -> Column:
+    Ids come from tiktoken, which is several times faster.  It knows no special
+    tokens and fails on very long white space: such texts go to tokenizers.
+    """
+    content = json.loads(tokenizer)
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    # The characters that stand for bytes: printable ones for themselves, the others in order from 256.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, special_tokens={}, mergeable_ranks=ranks)
+    whole = tokenizers.Tokenizer.from_str(tokenizer)
+    blank = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or len(text) >= LONG_SPACE and blank.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
+def token_ids(text: Column, tokenizer: str) -> Column:
     """A text's token ids and the end token, as little-endian unsigned 32-bit integers.
 
-    ``ranks`` is the content of a byte-level BPE rank file.
+    ``tokenizer`` is the content of a tokenizers file with byte-level BPE.
     """
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _encoding(ranks).encode_ordinary
+        encode = encoder(tokenizer)
         for texts in batches:
             yield pd.Series([np.array([*encode(t), END_TOKEN], "<u4").tobytes() for t in texts], dtype=object)
 
     return encoded(rows.filled(text))
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id_col, piece (from 0), start, length and ids of each document's pieces.
 
     All pieces but a document's first have the full sequence length.  A NULL
     or empty text is one piece that holds the end token.
     """
-    tokens = docs.select(F.col(id_col), token_ids(F.col(text_col), ranks).alias("all")).withColumn(
+    tokens = docs.select(F.col(id_col), token_ids(F.col(text_col), tokenizer).alias("all")).withColumn(
         "count", (F.octet_length("all") / 4).cast("long"))
     last = F.ceil(F.col("count") / SEQUENCE_TOKENS) - 1
     first = F.col("count") - last * SEQUENCE_TOKENS
@@ -195,19 +221,10 @@ def _slots(batches):
         yield pd.DataFrame(out, columns=["_batch", "_length", "_nth", "sequence", "offset"])
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``pieces`` (with a length from 1 to ``size``) and their sequence_id and offset.
-
-    Sequences hold at most ``size`` tokens without gaps.  Full pieces have
-    ids from 0, packed sequences have negative ids.  Ties between pieces of
-    one length do not matter; repeated rows are separate pieces.  The result
-    has one row per row of ``pieces``.
-    """
-    # Numbered before they are stored: every scan then reads the same numbers, however it groups the files.
-    numbered = workspace.stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    short = F.col("length") < size
-    batches = max(1, -(-numbered.filter(short).count() // BATCH_PIECES))
-    dealt = numbered.filter(short).withColumn("_batch", F.pmod(F.xxhash64("_row"), F.lit(batches)))
+def pack_short(pieces: DataFrame, size: int) -> DataFrame:
+    """``pieces`` (_row, length below ``size``) with the sequence (from 0) and offset of each."""
+    batches = max(1, -(-pieces.count() // BATCH_PIECES))
+    dealt = pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(batches)).alias("_batch"))
     counts = dealt.groupBy("_batch", "length").agg(F.count(F.lit(1)).alias("n")).groupBy("_batch").agg(
         F.map_from_entries(F.collect_list(F.struct("length", "n"))).alias("n"))
     per_length = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(
@@ -215,7 +232,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     islands = counts.select(F.col("_batch").alias("batch"), per_length.alias("counts"),
                             F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"),
                             F.array().cast("array<binary>").alias("migrants"))
-    tasks = min(batches * ISLANDS, 16 * numbered.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(batches * ISLANDS, 16 * pieces.sparkSession.sparkContext.defaultParallelism)
     for epoch in range(EPOCHS):
         best = workspace.checkpoint(islands.repartition(tasks, "batch", "island").mapInPandas(
             _islands(size, epoch), "batch long, island int, counts array<int>, best binary, sequences int"))
@@ -227,13 +244,33 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     slots = winners.mapInPandas(_slots, "_batch long, _length long, _nth int, sequence long, offset long")
     nth = F.row_number().over(Window.partitionBy("_batch", "length").orderBy("_row"))
     packed = dealt.withColumn("_nth", nth).join(slots.withColumnRenamed("_length", "length"), ["_batch", "length", "_nth"])
-    number = -1 - (F.col("_batch") * BATCH_PIECES * 4 + F.col("sequence"))
-    columns = [F.col(f"`{c}`") for c in pieces.columns]
-    return packed.select(*columns, number.alias("sequence_id"), "offset").unionByName(
+    return packed.select("_row", "length", (F.col("_batch") * BATCH_PIECES * 4 + F.col("sequence")).alias("sequence"), "offset")
+
+
+def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pieces`` (with a length from 1 to ``size``) and their sequence_id and offset.
+
+    Sequences hold at most ``size`` tokens without gaps.  Full pieces have
+    ids from 0, packed sequences have negative ids.  Ties between pieces of
+    one length do not matter; repeated rows are separate pieces.  The result
+    has one row per row of ``pieces``.
+    """
+    # Numbered before they are stored: every scan then reads the same numbers, however it groups the files.
+    numbered = workspace.stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    short = F.col("length") < size
+    packed = workspace.stored(pack_short(numbered.filter(short), size), "packed")
+    room = packed.groupBy("sequence").agg(F.sum("length").alias("filled")).filter(F.col("filled") < size).select("sequence")
+    again = workspace.checkpoint(packed.join(room, "sequence", "left_semi").select("_row", "length"))
+    # Even numbers for sequences that stay, odd ones for those packed again.
+    places = (packed.join(room, "sequence", "left_anti").withColumn("sequence", F.col("sequence") * 2)
+              .unionByName(pack_short(again, size).withColumn("sequence", F.col("sequence") * 2 + 1))
+              .select("_row", (-1 - F.col("sequence")).alias("sequence_id"), "offset"))
+    columns = [numbered[f"`{c}`"] for c in pieces.columns]
+    return numbered.filter(short).join(places, "_row").select(*columns, "sequence_id", "offset").unionByName(
         numbered.filter(~short).select(*columns, F.col("_row").alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
 
 
-def packing_report(docs: DataFrame, ranks: bytes) -> DataFrame:
+def packing_report(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Where each piece of each document lies, with a CRC-32 of its token ids in place of the ids."""
-    pieces = token_pieces(docs, ranks).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = token_pieces(docs, tokenizer).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces)
