@@ -7,11 +7,15 @@ or a job without an id stays as small as the calendar.
 
 from __future__ import annotations
 
+import datetime as dt
+from math import log
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import text as tx
-from hirescope.operators import conform, star
+from hirescope.operators import analytics, conform, star
 from hirescope.operators.matching import TAG_SETS, UNKNOWN
 
 VERSIONED = ["title", "company_name", "location", "description"]
@@ -109,3 +113,81 @@ def vacancies(enriched: DataFrame, listings: DataFrame) -> DataFrame:
                  F.max("last_seen").alias("last_seen"), F.sum("postings").alias("postings"),
                  merged("sources"), merged("technologies"))
             .select("vacancy_id", "title", "company_name", "first_seen", "last_seen", "postings", "sources", "technologies"))
+
+
+def sessions(days: DataFrame, key: list[str], max_gap: int = 7) -> DataFrame:
+    """``key``, first_seen, last_seen and sightings of each run of sighting days.
+
+    ``days`` (key, day, sightings) has one row per key and day.  A day more
+    than ``max_gap`` days after the one before begins a new session.
+    """
+    in_order = Window.partitionBy(*key).orderBy("day")
+    apart = F.coalesce(F.date_diff("day", F.lag("day").over(in_order)) > max_gap, F.lit(False)).cast("int")
+    return (days.withColumn("_apart", apart).withColumn("_session", F.sum("_apart").over(in_order))
+            .groupBy(*key, "_session").agg(F.min("day").alias("first_seen"), F.max("day").alias("last_seen"),
+                                           F.sum("sightings").alias("sightings")).drop("_session"))
+
+
+def posting_survival(enriched: DataFrame, listings: DataFrame, open_days: int = 7) -> DataFrame:
+    """Product-limit estimate per role of how long postings stay up, those still open counted as such.
+
+    A posting is open if it was last seen at most ``open_days`` before the
+    newest sighting of all.  Columns: role_name, days, at_risk, closed and
+    survival, for every duration after which a posting of the role closed.
+    """
+    periods = listings.groupBy(F.col("job_id").alias("_job")).agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
+    newest = listings.agg(F.max("scraped_at")).first()[0]
+    closed = F.date_diff(F.lit(newest).cast("date"), "last") > open_days
+    # One row per role and duration: the windows hold days, not jobs.
+    durations = (enriched.select("job_id", "role_name").join(periods, F.col("job_id").eqNullSafe(F.col("_job")))
+                 .groupBy("role_name", (F.date_diff("last", "first") + 1).cast("bigint").alias("days"))
+                 .agg(_count().alias("jobs"), F.count_if(closed).alias("closed")))
+    role = Window.partitionBy("role_name")
+    return (durations.withColumn("at_risk", F.sum("jobs").over(role.orderBy(F.desc("days")))).filter("closed > 0")
+            .select("role_name", "days", "at_risk", "closed",
+                    F.product(1 - F.col("closed") / F.col("at_risk")).over(role.orderBy("days")).alias("survival")))
+
+
+def best_periods(jobs: list[int], totals: list[int]) -> list[tuple[int, int]]:
+    """The split of months into periods (from, to; inclusive) within which a share of jobs is steady.
+
+    Each period costs twice its negative log-likelihood at its own share, and
+    2 ln of all jobs; the cheapest split wins, then the one with fewer
+    periods, then the one that changes earlier.
+    """
+    price = 2 * log(sum(totals))
+
+    def cost(k: int, n: int) -> float:
+        return price - 2 * sum(x * log(x / n) for x in (k, n - k) if x)
+
+    best: list[tuple[float, int, list[int]]] = [(0.0, 0, [])]
+    for end in range(1, len(totals) + 1):
+        choices = [(best[start][0] + cost(sum(jobs[start:end]), sum(totals[start:end])), best[start][1] + 1, [*best[start][2], start])
+                   for start in range(end)]
+        # Sums in another order differ in their last digits.
+        best.append(min(choices, key=lambda c: (round(c[0], 8), *c[1:])))
+    starts = best[-1][2]
+    return [(a, b - 1) for a, b in zip(starts, [*starts[1:], len(totals)])]
+
+
+def demand_change_points(enriched: DataFrame) -> DataFrame:
+    """Periods between which the share of jobs that name a technology shifted lastingly.
+
+    One row per known technology and period: technology_type, technology,
+    from_month, to_month, jobs, all_jobs and share.  A task sees one number
+    per month of a technology.
+    """
+    month = F.trunc("scraped_at", "month")
+    by_month = enriched.filter("scraped_at IS NOT NULL").groupBy(month.alias("month")).agg(_count().alias("n")).orderBy("month").collect()
+    months: list[dt.date] = [r["month"] for r in by_month]
+    totals = [r["n"] for r in by_month]
+
+    def split(found: pd.DataFrame) -> pd.DataFrame:
+        of_month = dict(zip(found["month"], found["jobs"]))
+        jobs = [int(of_month.get(m, 0)) for m in months]
+        rows = [(months[a], months[b], sum(jobs[a:b + 1]), sum(totals[a:b + 1])) for a, b in best_periods(jobs, totals)]
+        return pd.DataFrame([(found["technology_type"].iloc[0], found["technology"].iloc[0], *r, r[2] / r[3]) for r in rows])
+
+    return (analytics.technology_demand_by_month(enriched).filter("month IS NOT NULL").groupBy("technology_type", "technology")
+            .applyInPandas(split, "technology_type string, technology string, from_month date, to_month date, "
+                                  "jobs bigint, all_jobs bigint, share double"))

@@ -323,6 +323,21 @@ def vacancies(spark: SparkSession, root: str) -> DataFrame:
     return history.vacancies(enriched(spark, root), listings(spark, root))
 
 
+def posting_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long postings of each role stay up, those still open included."""
+    return history.posting_survival(enriched(spark, root), listings(spark, root))
+
+
+def demand_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """When the share of jobs that name a technology shifted lastingly."""
+    return history.demand_change_points(enriched_materialised(spark, root))
+
+
+def candidate_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Terms of several words that recur in job descriptions."""
+    return vocabulary.candidate_phrases(latest(spark, root).select("description"), stop_words(spark, root))
+
+
 # ---------------------------------------------------------------- stored payloads
 
 def feed_items(spark: SparkSession, root: str) -> DataFrame:
@@ -385,6 +400,12 @@ def stream_job_first_seen(spark: SparkSession, root: str, out: str | None = None
         spark, f"{root}/raw_feed.parquet", f"{root}/raw_search.parquet", out or workspace.new_folder(spark, "stream"))
 
 
+def posting_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each posting's life, split where it vanished for more than a week, from the raw tables read as a stream."""
+    return sightings.stream_posting_sessions(
+        spark, f"{root}/raw_feed.parquet", f"{root}/raw_search.parquet", out or workspace.new_folder(spark, "stream"))
+
+
 def stream_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The warehouse kept current from the raw tables read as a stream; returns enriched."""
     wh = refresh_stream.stream_refresh(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.operators import history
 from hirescope.sources import storage
 from hirescope.sources.tables import FEED_SOURCE, RAW_FEED_SCHEMA, RAW_SEARCH_SCHEMA, SEARCH_SOURCE
 
@@ -103,3 +104,19 @@ def stream_job_first_seen(spark: SparkSession, feed_path: str, search_path: str,
     return (parts.groupBy("source", "job_key")
             .agg(F.min("first_seen").alias("first_seen"), F.sum("n").cast("bigint").alias("sightings"))
             .select("source", F.col("job_key").alias("job_id"), "first_seen", "sightings"))
+
+
+def stream_posting_sessions(spark: SparkSession, feed_path: str, search_path: str, root: str,
+                            max_files_per_trigger: int | None = None, max_gap: int = 7) -> DataFrame:
+    """Runs of each job's sightings without a gap of more than ``max_gap`` days, kept current from a stream.
+
+    The stream keeps sightings per job and day, so a late row may extend a
+    session, join two or stand alone, and no row is ever too late.
+    """
+    _run(raw_sighting_stream(spark, feed_path, search_path, max_files_per_trigger),
+         f"{root}/partials", f"{root}/checkpoint", _per_key_day)
+    parts = _partials(spark, f"{root}/partials")
+    if parts is None:
+        return spark.createDataFrame([], "source string, job_id string, first_seen date, last_seen date, sightings bigint")
+    days = parts.groupBy("source", F.col("job_key").alias("job_id"), "day").agg(F.sum("n").alias("sightings"))
+    return history.sessions(days, ["source", "job_id"], max_gap)
