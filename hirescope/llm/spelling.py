@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from hirescope import workspace
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-# Nodes up to this depth are numbered by their characters, deeper ones are counted.
-SPELLED = 3
+# Nodes up to this depth are numbered by their characters, of 8 bits each; deeper ones are counted.
+SPELLED = 5
 GAP, FIRST, REPEATED = range(3)
 
 
@@ -66,7 +66,7 @@ def _nodes(read: Callable[[str], str]) -> Callable:
                 path = path[:len(commonprefix((word, following))) + 1]
                 for depth in range(len(path), len(following) + 1):
                     if depth <= SPELLED:
-                        path.append(-sum(ord(c) << 21 * i for i, c in enumerate(following[:depth])))
+                        path.append(-sum(ord(c) << 8 * i for i, c in enumerate(following[:depth])))
                     else:
                         count += 1
                         path.append(count)
