@@ -17,19 +17,24 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirescope.llm import rows
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LONG_WORD = 256
+# Distinct words that are merged at a time: bounds the memory of their symbols.
+BLOCK = 1 << 15
+BLOCK_CHARACTERS = 1 << 22
 NO_PAIR = 1 << 30
 
 
@@ -55,7 +60,7 @@ class PieceModel:
         if not all(sp.is_byte(int(i)) for i in self.bytes) or any(re.search(f"[^{SPACE}]{SPACE}", name) for name in ids):
             raise ValueError("the model needs byte fallback and pieces within words")
         # Each character's piece, or the complement of its code point if it has none.
-        self.characters = ~np.arange(0x110000)
+        self.characters = ~np.arange(0x110000, dtype=np.int32)
         for name, i in ids.items():
             if len(name) == 1:
                 self.characters[ord(name)] = i
@@ -143,10 +148,10 @@ class PieceModel:
             i = following[i]
         return kept
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each of ``words``, one after the other, and how many each has."""
         lengths = np.array([len(w) for w in words], np.int64)
-        characters = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        characters = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)].astype(np.int64)
         word = np.repeat(np.arange(len(words)), lengths)
         long = lengths > LONG_WORD
         parts = [self.merge_rounds(characters[~long[word]], word[~long[word]])]
@@ -170,14 +175,14 @@ class PieceModel:
             flat[flat < 0] = np.concatenate(spelled)
         return flat.astype(np.int32), counts
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
         index: dict[str, int] = defaultdict()
         index.default_factory = index.__len__
-        numbers = [np.array([index[w] for w in WORDS.findall(text)], np.int64) for text in self.processor.normalize(texts)]
+        numbers = [np.array([index[w] for w in WORDS.findall(self.processor.normalize(text))], np.int32) for text in texts]
         if not index:
             return [np.zeros(0, np.int32) for _ in texts]
-        flat, counts = self.encode_words(list(index))
+        flat, counts = map(np.concatenate, zip(*map(self.encode_words, batched(index, BLOCK))))
         starts = np.cumsum(counts) - counts
         return [_gathered(flat, starts[n], counts[n]) for n in numbers]
 
@@ -220,14 +225,33 @@ def decode(ids: Column, model: bytes) -> Column:
     return decoded(ids)
 
 
+def round_trip(docs: DataFrame, model: bytes, id_col: str, text_col: str) -> DataFrame:
+    """id_col, ids and decoded: every text encoded and decoded again by the same worker process.
+
+    Texts are taken in blocks of about ``BLOCK_CHARACTERS``, so that memory
+    does not grow with their length or with the rows of an Arrow batch.
+    """
+
+    def both(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = PieceModel(model)
+        for batch in batches:
+            block = batch["_text"].str.len().cumsum() // BLOCK_CHARACTERS
+            for _, part in batch.groupby(block):
+                ids = pieces.encode(part["_text"])
+                yield pd.DataFrame({id_col: part[id_col].array, "ids": ids, "decoded": [pieces.decode(i) for i in ids]})
+
+    texts = docs.select(F.col(id_col), rows.filled(text_col).alias("_text"))
+    return texts.mapInPandas(both, T.StructType([
+        docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]))
+
+
 def piece_report(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs`` the number of ids, and digests of the ids and of the text that they decode to.
 
     A NULL text counts as empty.  Repeated rows are encoded each; an empty
     table gives no rows.
     """
-    encoded = docs.select(F.col(id_col), encode(F.col(text_col), model).alias("_ids"))
-    return encoded.select(
-        id_col, F.size("_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("_ids"), model), 256).alias("decoded_sha256"))
+    return round_trip(docs, model, id_col, text_col).select(
+        id_col, F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

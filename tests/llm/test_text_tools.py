@@ -51,6 +51,9 @@ def test_piece_report_of_odd_rows(spark, library):
         digests = [hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), library.decode(ids))]
         assert list(found[doc_id]) == [doc_id, len(ids), *digests]
     assert sentence_pieces.piece_report(docs, jobs.piece_model()).count() == len(rows)
+    ids = sentence_pieces.encode(F.col("text"), jobs.piece_model())
+    back = docs.select("text", sentence_pieces.decode(ids, jobs.piece_model()).alias("back")).collect()
+    assert all(r.back == (r.text or "") for r in back)
     assert sentence_pieces.piece_report(docs.limit(0), jobs.piece_model()).count() == 0
 
 
