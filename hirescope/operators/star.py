@@ -175,6 +175,14 @@ def technology_links(enriched: DataFrame, technologies: DataFrame,
         "job_id", F.col("name").alias("technology"), F.col("type").alias("technology_type"))
 
 
+def classified_links(enriched: DataFrame, technologies: DataFrame, job_technologies: DataFrame) -> DataFrame:
+    """Every stored technology link with its job's role and level and the technology's name and type."""
+    techs = bounded_broadcast(technologies.select("tech_id", "name", "type"), MAX_BROADCAST_ROWS)
+    return _join_on_job(enriched.select("job_id", "role_name", "level_name"), job_technologies, "inner").join(
+        techs, "tech_id").select("job_id", "role_name", "level_name", "tech_id",
+                                 F.col("name").alias("technology"), F.col("type").alias("technology_type"))
+
+
 def jobs_exploded(enriched: DataFrame, companies: DataFrame, technologies: DataFrame | None = None,
                   job_technologies: DataFrame | None = None) -> DataFrame:
     """Every enriched job with each technology link; company from the dimension."""

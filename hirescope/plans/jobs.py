@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirescope import workspace
 from hirescope.functions import text as tx
 from hirescope.operators import (
-    accounting, analytics, conform, enrich, graph, history, incremental, learning, matching, similarity, star, vocabulary,
+    accounting, analytics, conform, enrich, graph, history, incremental, learning, matching, reach, similarity, star, vocabulary,
 )
 from hirescope.plans import pipelines, replay, warehouse
 from hirescope.sources import payloads
@@ -323,6 +323,13 @@ def vacancies(spark: SparkSession, root: str) -> DataFrame:
     return history.vacancies(enriched(spark, root), listings(spark, root))
 
 
+def period_reach(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct companies of the last 7, 28 and 365 days as of each day, from stored daily summaries."""
+    target = out or workspace.new_folder(spark, "reach")
+    reach.write_summaries(reach.daily_summaries(listings(spark, root)), target)
+    return reach.period_reach(reach.read_summaries(spark, target))
+
+
 def posting_survival(spark: SparkSession, root: str) -> DataFrame:
     """How long postings of each role stay up, those still open included."""
     return history.posting_survival(enriched(spark, root), listings(spark, root))

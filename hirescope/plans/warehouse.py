@@ -125,7 +125,8 @@ def register_views(v: Views, wh: Warehouse) -> None:
 
 # ---------------------------------------------------------------- storage
 
-def _write(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str) -> None:
+    """Store the rows of one table, replacing those of an unfinished run."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -179,23 +180,24 @@ def full_rebuild(spark: SparkSession, feed: DataFrame, search: DataFrame, rules:
         storage.write_marker(spark, f"{root}/{DONE_MARKER}")
     write_enriched(conform.latest_per_job(conform.conformed_listings(feed, search)), rules, f"{root}/enriched")
     wh = star_tables(read_table(spark, root, "enriched"))
-    max_ids = {name: _write_dimension(getattr(wh, name), name, root) for name in DIMENSION_IDS}
+    max_ids = {name: write_dimension(getattr(wh, name), name, root) for name in DIMENSION_IDS}
     for name in ("job_details_domains", "job_technologies"):
-        _write(getattr(wh, name), f"{root}/{name}")
+        write_table(getattr(wh, name), f"{root}/{name}")
     storage.write_marker(spark, f"{root}/{DONE_MARKER}", json.dumps({"max_ids": max_ids}))
     return load_warehouse(spark, root)
 
 
-def _write_dimension(rows: DataFrame, name: str, root: str) -> int:
+def write_dimension(rows: DataFrame, name: str, root: str) -> int:
     """Store dimension rows; their largest id, observed on the way (0: no rows)."""
     seen = Observation(f"max_{name}")
-    _write(rows.observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}")
+    write_table(rows.observe(seen, F.max(DIMENSION_IDS[name]).alias("m")), f"{root}/{name}")
     return seen.get["m"] or 0
 
 
-def _new_members(state: Warehouse, changed: DataFrame, bounds: dict) -> dict[str, DataFrame]:
-    """New rows of each dimension; ``bounds`` limits how many ``changed`` can bring."""
+def new_members(state: Warehouse, changed: DataFrame, bounds: dict | None = None) -> dict[str, DataFrame]:
+    """New rows of each dimension; ``bounds`` limits how many ``changed`` can bring (default: measured)."""
     ids = state.max_ids or {}
+    bounds = bounds or dict.fromkeys(("rows", "hosts", "tags"))
     return {
         "companies": incremental.new_members(
             state.companies, star.company_names(changed), ["company_name"], "company_id",
@@ -239,7 +241,7 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
     # observed on the way bound the new dimension keys.
     seen = Observation("changes")
     changes = f"{root}/_changes"
-    _write(incremental.merge_winners(state.enriched, day).observe(
+    write_table(incremental.merge_winners(state.enriched, day).observe(
         seen, F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(F.size("job_details_domain")), F.lit(0)).alias("hosts"),
         F.coalesce(F.sum(sum((F.size(c) for c, _ in star.TECH_TYPES), F.lit(0))), F.lit(0)).alias("tags"),
@@ -247,14 +249,14 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
     changed = spark.read.schema(ENRICHED_SCHEMA).parquet(changes)
     max_ids = dict(state.max_ids or {})
 
-    def write_dimension(name: str, new: DataFrame) -> None:
-        max_ids[name] = _write_dimension(getattr(state, name).unionByName(new), name, root)
+    def extend_dimension(name: str, new: DataFrame) -> None:
+        max_ids[name] = write_dimension(getattr(state, name).unionByName(new), name, root)
 
     # The writes of each wave are independent and run as concurrent Spark jobs.
-    wave = [lambda n=n, new=new: write_dimension(n, new) for n, new in _new_members(state, changed, seen.get).items()]
+    wave = [lambda n=n, new=new: extend_dimension(n, new) for n, new in new_members(state, changed, seen.get).items()]
     # Written without day folders, so that the number of files follows the
     # data size; date filters prune by Parquet row-group statistics.
-    wave.append(lambda: _write(incremental.merge_newer(state.enriched, day, winners=changed), f"{root}/enriched"))
+    wave.append(lambda: write_table(incremental.merge_newer(state.enriched, day, winners=changed), f"{root}/enriched"))
     run_all(wave)
 
     def write_links(name: str, dimension: str, links) -> None:
@@ -263,7 +265,7 @@ def refresh_and_save(spark: SparkSession, state: Warehouse, day: DataFrame, root
         old = getattr(state, name)
         if prune:
             old = incremental.prune_links(old, changed)
-        _write(incremental.append_bridge(old, pairs), f"{root}/{name}")
+        write_table(incremental.append_bridge(old, pairs), f"{root}/{name}")
 
     run_all([
         lambda: write_links("job_details_domains", "domains", star.bridge_domains),
