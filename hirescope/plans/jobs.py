@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hirescope import workspace
 from hirescope.functions import text as tx
 from hirescope.operators import (
-    accounting, analytics, conform, enrich, graph, history, incremental, learning, matching, reach, similarity, star, vocabulary,
+    accounting, analytics, communities, conform, enrich, graph, history, incremental, learning, matching, reach,
+    similarity, star, vocabulary,
 )
 from hirescope.plans import pipelines, replay, warehouse
 from hirescope.sources import payloads
@@ -433,6 +434,11 @@ def company_host_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.company_components(enriched_materialised(spark, root))
 
 
+def technology_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Technologies grouped into stacks that jobs ask for together."""
+    return communities.technology_communities(enriched_materialised(spark, root))
+
+
 def role_fallback_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Roles predicted by a model trained on rule-labelled jobs, for jobs the rules leave unknown."""
     return learning.role_fallback(enriched_materialised(spark, root))
