@@ -1,6 +1,7 @@
 """Rule matching on hand-worked rows, and large rule tables against small ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope import workspace
 from hirescope.functions import rules as rule_functions
@@ -60,3 +61,18 @@ def test_fifty_thousand_rules(spark):
     found = matching.match_rules(listings, rules)
     assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [("a", "skill", "description", names[5])]
+
+
+def test_word_lists_settle_rules_as_their_patterns_do(spark):
+    """Rules decided by words agree with the regular expression, also beside odd letters and marks."""
+    patterns = [r"(?iu)(?<![A-Za-z0-9_])(?:sql|my\s?kit|c\+\+|node.js|a+b|tech lead)(?![A-Za-z0-9_])",
+                r"(?iu)(?<![A-Za-z0-9])(?:sql|c#)(?![A-Za-z0-9])", r"(?<=[A-Za-z])\.net", r"(?iu)(?:kit){1}"]
+    words = ["sql", "\u017fQL", "my kit", "my\u212aIt", "m\u0131kit", "c++", "C#", "nodexjs", "aaab", "tech lead", "asp.net"]
+    edges = ["", "_", "a", "\u00e9", " ", "\u017f", "\u0130", "\u0131", "9", "-"]
+    texts = spark.createDataFrame([(a + w + b,) for w in words for a in edges for b in edges] + [(None,)], "text string")
+    spelled = texts.withColumn("words", rule_functions.spelled(F.col("text"), patterns))
+    for pattern in patterns:
+        settled = rule_functions.matches(F.col("text"), pattern, F.col("words"))
+        assert spelled.filter(~settled.eqNullSafe(F.col("text").rlike(pattern))).collect() == []
+    # Plain words need no regular expression at all.
+    assert rule_functions.word_tests(r"(?iu)(?<![A-Za-z0-9_])(?:go|golang)(?![A-Za-z0-9_])") == ([" go ", " golang "], [])
