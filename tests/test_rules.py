@@ -7,6 +7,7 @@ from hirescope import workspace
 from hirescope.functions import rules as rule_functions
 from hirescope.functions.rules import required_runs
 from hirescope.operators import conform, matching
+from hirescope.operators.ids import dense_ids
 from hirescope.sources.tables import RuleSet, read_raw, read_rules
 
 
@@ -76,3 +77,16 @@ def test_word_lists_settle_rules_as_their_patterns_do(spark):
         assert spelled.filter(~settled.eqNullSafe(F.col("text").rlike(pattern))).collect() == []
     # Plain words need no regular expression at all.
     assert rule_functions.word_tests(r"(?iu)(?<![A-Za-z0-9_])(?:go|golang)(?![A-Za-z0-9_])") == ([" go ", " golang "], [])
+
+
+def test_numbering_runs_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    names = spark.createDataFrame([("b",), ("a",)], "name string").mapInPandas(counted, "name string")
+    assert sorted(map(tuple, dense_ids(names, ["name"], "id").collect())) == [("a", 1), ("b", 2)]
+    assert seen.value == 2
