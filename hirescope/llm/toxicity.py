@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope import workspace
 from hirescope.llm import rows
 
 # Letters that a character stands for in disguised words.
@@ -41,8 +42,6 @@ SPACED = re.compile(r"(?<!\S)\S(?:[ .*_-]\S){2,}(?!\S)")
 DISGUISED = re.compile(rf"[{re.escape(''.join(LOOKALIKES))}]|([^\W\d_])\1|[^\W\d_][\W_]+[^\W\d_]")
 NUMBER = re.compile(r"[\W_]*\d[\d\W_]*")
 
-# Labelled documents that word weights are learned from at most.
-MAX_LABELLED = 20_000
 # A word needs this many toxic neighbourhoods, however many documents are labelled.
 MIN_SUPPORT = 5
 # Least log ratio between its frequencies in toxic and in other documents.
@@ -50,15 +49,12 @@ MIN_WEIGHT = 3.0
 
 
 class CharacterModel:
-    """Character trigrams of a weighted word list, and decoding of disguised words."""
+    """Decoding of disguised words by the character ``trigrams`` of words (^^word$) and their weights."""
 
-    def __init__(self, words: dict[str, float]):
-        self.seen, self.context = Counter(), Counter()
-        for word, weight in words.items():
-            padded = f"^^{word}$"
-            for i in range(2, len(padded)):
-                self.seen[padded[i - 2:i + 1]] += weight
-                self.context[padded[i - 2:i]] += weight
+    def __init__(self, trigrams: dict[str, float]):
+        self.seen, self.context = Counter(trigrams), Counter()
+        for trigram, weight in trigrams.items():
+            self.context[trigram[:2]] += weight
 
         self.logs: dict[str, float] = {}
 
@@ -89,11 +85,11 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word weights, the score of a text without any of them, and the words behind the character model."""
+    """Word weights, the score of a text without any of them, and the trigrams of the character model."""
 
     weights: dict[str, float]
     base: float
-    words: dict[str, float]
+    trigrams: dict[str, float]
 
 
 def plain_words(text: str) -> list[str]:
@@ -115,33 +111,32 @@ def _evidence(batches):
                             "around": pd.Series(around, dtype=object)})
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn word weights from ``labels`` (id_col, toxic 0 or 1) of documents in ``docs``.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Learn word weights from all ``labels`` (id_col, toxic 0 or 1) of documents in ``docs``.
 
-    At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their id; labels without a document, a NULL label or id are ignored.
-    Without labels every text gets the same low score.
+    Labels without a document, a NULL label or id are ignored.  Without labels
+    every text gets the same low score.  Words are counted and weighed across
+    the cluster; the driver gets those that tell toxic texts, and trigrams.
     """
-    known = labels.filter(F.col(id_col).isNotNull() & F.col("toxic").isNotNull())
-    chosen = rows.sampled(known.select(F.col(id_col).alias("_labelled"), (F.col("toxic") > 0).alias("toxic")),
-                          F.xxhash64("_labelled"), max_labelled)
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_labelled"]).select(
-        rows.filled(docs[text_col]).alias("text"), chosen["toxic"])
-    sizes = chosen.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")).first()
-    found = (texts.mapInPandas(_evidence, "word string, toxic boolean, around string")
-             .groupBy("word", "toxic", F.xxhash64("around").alias("around")).agg(F.lit(1).alias("one"))
-             .groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
-             .filter(F.col("toxic") >= MIN_SUPPORT))
-    # The words of at most ``max_labelled`` documents, so they fit the driver.
-    weights, words, base = {}, {}, math.log((sizes["toxic"] + 0.5) / (sizes["other"] + 1))
-    for word, toxic, other in found.collect():
-        p, q = (toxic + 0.5) / (sizes["toxic"] + 1), (other + 0.5) / (sizes["other"] + 1)
-        words[word] = float(toxic)
-        if math.log(p / q) >= MIN_WEIGHT:
-            weights[word] = math.log(p / q)
-            base += math.log(max(1 - p, 0.5) / max(1 - q, 0.5))
-    return ToxicityModel(weights, base, words)
+    known = (labels.filter(F.col(id_col).isNotNull() & F.col("toxic").isNotNull())
+             .select(F.col(id_col).alias("_labelled"), (F.col("toxic") > 0).alias("toxic")))
+    texts = docs.join(known, docs[id_col] == known["_labelled"]).select(
+        rows.filled(docs[text_col]).alias("text"), known["toxic"])
+    sizes = known.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")).first()
+    found = workspace.stored(
+        texts.mapInPandas(_evidence, "word string, toxic boolean, around string")
+        .groupBy("word", "toxic", F.xxhash64("around").alias("around")).agg(F.lit(1).alias("one"))
+        .groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
+        .filter(F.col("toxic") >= MIN_SUPPORT), "toxic-words")
+    p, q = ((F.col(c) + 0.5) / (sizes[c] + 1) for c in ("toxic", "other"))
+    weights, base = {}, math.log((sizes["toxic"] + 0.5) / (sizes["other"] + 1))
+    for word, p, q in found.select("word", p, q).filter(F.log(p / q) >= MIN_WEIGHT).orderBy("word").collect():
+        weights[word] = math.log(p / q)
+        base += math.log(max(1 - p, 0.5) / max(1 - q, 0.5))
+    padded = F.concat(F.lit("^^"), "word", F.lit("$"))
+    trigrams = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(padded, i, F.lit(3)))
+    counted = found.select(F.explode(trigrams).alias("trigram"), "toxic").groupBy("trigram").agg(F.sum("toxic").cast("double"))
+    return ToxicityModel(weights, base, dict(map(tuple, counted.collect())))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -149,7 +144,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights, restore = model.weights, lru_cache(1 << 18)(CharacterModel(model.words).restore)
+        weights, restore = model.weights, lru_cache(1 << 18)(CharacterModel(model.trigrams).restore)
         heard = word_reader(weights, restore)
         for texts in batches:
             yield pd.Series([1 / (1 + np.exp(-model.base - sum(weights[w] for w in abusive(t, weights, restore, heard))))
