@@ -9,7 +9,7 @@ counts.
 The network grows with the corpus: more text gives more words a class and
 vectors of their own, more kinds of context, and more training.  Texts are
 dealt into shards of about SHARD_TOKENS words.  Tasks train the network in numpy
-with noise-contrastive estimation, each on the class triples of one shard, and
+with noise-contrastive estimation, each on every class triple of one shard, and
 the shards' weights are averaged after each pass.  Batched matrix products
 then give the normaliser of every context, so probabilities sum to one.
 
@@ -139,30 +139,39 @@ def _summed(values: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
 
 
 def train(network: Network, noise: np.ndarray, triples: np.ndarray, counts: np.ndarray, seed: int = 0) -> None:
-    """Improve ``network`` by noise-contrastive estimation on class triples drawn by their counts."""
+    """Improve ``network`` by noise-contrastive estimation on every class triple, weighed by its count.
+
+    Few triples are gone through repeatedly, for STEPS steps or more.
+    """
     random = np.random.default_rng(seed)
     near, scale, out, bias = network.parts
     squares = [np.full_like(part, 1e-2) for part in network.parts]
-    upto = np.cumsum(counts)
-    for _ in range(STEPS if len(upto) else 0):
-        drawn = triples[np.searchsorted(upto, random.random(BATCH) * upto[-1], side="right").clip(max=len(upto) - 1)]
-        context, target = np.divmod(drawn, network.classes)
+    # Frequent triples are split, so that none outweighs the others of its step.
+    parts = np.ceil(counts / (4 * counts.mean())).astype(np.int64) if len(counts) else np.zeros(0, np.int64)
+    index = np.repeat(np.arange(len(triples), dtype=np.int32), parts)
+    starts = range(0, len(index), BATCH)
+    for step in range(-(-STEPS // len(starts)) * len(starts) if starts else 0):
+        if step % len(starts) == 0:
+            random.shuffle(index)
+        part = index[starts[step % len(starts)]:][:BATCH]
+        weight = counts[part] / parts[part]
+        weight /= weight.sum()
+        context, target = np.divmod(triples[part], network.classes)
         first, second = np.divmod(context, network.contexts)
         a, b = near[first], near[second]
         hidden = a * scale[0] + b * scale[1]
         wrong = random.choice(network.classes, NOISE, p=noise)
         # How far each score is from telling data and noise apart.
-        true = 1 / (1 + np.exp((hidden * out[target]).sum(1) + bias[target] - np.log(NOISE * noise[target])))
-        false = -1 / (1 + np.exp(-(hidden @ out[wrong].T + bias[wrong] - np.log(NOISE * noise[wrong]))))
+        true = weight / (1 + np.exp((hidden * out[target]).sum(1) + bias[target] - np.log(NOISE * noise[target])))
+        false = -weight[:, None] / (1 + np.exp(-(hidden @ out[wrong].T + bias[wrong] - np.log(NOISE * noise[wrong]))))
         to_hidden = true[:, None] * out[target] + false @ out[wrong]
-        steps = [_summed(to_hidden * scale[0], first, len(near)) + _summed(to_hidden * scale[1], second, len(near)),
-                 np.stack([(to_hidden * a).sum(0), (to_hidden * b).sum(0)]),
-                 _summed(true[:, None] * hidden, target, len(out)) + _summed(false.T @ hidden, wrong, len(out)),
-                 _summed(true, target, len(out)) + _summed(false.sum(0), wrong, len(out))]
-        for value, step, square in zip(network.parts, steps, squares):
-            step /= BATCH
-            square += step ** 2
-            value += RATE * step / np.sqrt(square)
+        changes = [_summed(to_hidden * scale[0], first, len(near)) + _summed(to_hidden * scale[1], second, len(near)),
+                   np.stack([(to_hidden * a).sum(0), (to_hidden * b).sum(0)]),
+                   _summed(true[:, None] * hidden, target, len(out)) + _summed(false.T @ hidden, wrong, len(out)),
+                   _summed(true, target, len(out)) + _summed(false.sum(0), wrong, len(out))]
+        for value, change, square in zip(network.parts, changes, squares):
+            square += change ** 2
+            value += RATE * change / np.sqrt(square)
 
 
 def _trained(network: Network, noise: np.ndarray, seed: int) -> Callable:
