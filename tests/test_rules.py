@@ -90,3 +90,19 @@ def test_numbering_runs_its_input_once(spark):
     names = spark.createDataFrame([("b",), ("a",)], "name string").mapInPandas(counted, "name string")
     assert sorted(map(tuple, dense_ids(names, ["name"], "id").collect())) == [("a", 1), ("b", 2)]
     assert seen.value == 2
+
+
+def test_few_texts_are_left_to_regular_expressions(spark):
+    """Marks, and words apart from each other, are settled together with the words."""
+    patterns = [r"(?iu)(?<![A-Za-z0-9])(?:c#)(?![A-Za-z0-9])", r"(?iu)(?<![A-Za-z0-9_])(?:big\s?query)(?![A-Za-z0-9_])",
+                r"(?iu)(?<=[A-Za-z0-9_])\.net(?![A-Za-z0-9_])", "(?!x)x"]
+    texts = spark.createDataFrame([("C++ and big plans on the internet, x",), ("C# with Big Query on asp.NET",)], "text string")
+    found = texts.select(rule_functions.spelled(F.col("text"), patterns).alias("w")).select("w.*").collect()
+    assert [(set(r["sure"]), r["open"]) for r in found] == [(set(), []), (set(patterns[:2]), [patterns[2]])]
+
+
+@pytest.mark.parametrize("pattern, parts", [
+    (r"(?iu)(?:big\s?Query|c\+\+)(?!x)", [[b"big", b"query"], [b"c++"]]), (r"ab{0}c+d.e\.f", [[b"a", b"c", b"d", b"e.f"]]),
+    (r"a\Qb[c\E", [[]]), (r"\x41b", [[]]), ("a[b|c]d", [[]]), ("a[b[c]]d", [[]]), ("(?x)a b", [[]]), ("a|", [[b"a"], []]), ("(a(b)?)", [[]])])
+def test_literal_parts(pattern, parts):
+    assert rule_functions.literal_parts(pattern) == parts
