@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirescope import workspace
 from hirescope.llm import rows
@@ -46,6 +47,8 @@ NUMBER = re.compile(r"[\W_]*\d[\d\W_]*")
 MIN_SUPPORT = 5
 # Least log ratio between its frequencies in toxic and in other documents.
 MIN_WEIGHT = 3.0
+# Labels travel to the texts as bitmaps of 4 KB if their ids fall into this many ranges or fewer.
+MAX_BITMAPS = 10_000
 
 
 class CharacterModel:
@@ -111,6 +114,21 @@ def _evidence(batches):
                             "around": pd.Series(around, dtype=object)})
 
 
+def _joined_by_id(docs: DataFrame, known: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with the label (toxic) of each document that has one."""
+    return docs.join(known, docs[id_col] == known["_labelled"])
+
+
+def _joined_by_bitmaps(docs: DataFrame, known: DataFrame, id_col: str) -> DataFrame:
+    """The same for whole numbers as ids, without a shuffle of the texts; equal labels of a document count once."""
+    maps = known.groupBy(F.bitmap_bucket_number("_labelled").alias("_range"), "toxic").agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_labelled")).alias("_bits"))
+    place = F.bitmap_bit_position(docs[id_col])
+    byte = F.conv(F.hex(F.substring(maps["_bits"], (place / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return docs.join(F.broadcast(maps), (F.bitmap_bucket_number(docs[id_col]) == maps["_range"])
+                     & (F.getbit(byte, (place % 8).cast("int")) == 1))
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn word weights from all ``labels`` (id_col, toxic 0 or 1) of documents in ``docs``.
 
@@ -120,9 +138,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     known = (labels.filter(F.col(id_col).isNotNull() & F.col("toxic").isNotNull())
              .select(F.col(id_col).alias("_labelled"), (F.col("toxic") > 0).alias("toxic")))
-    texts = docs.join(known, docs[id_col] == known["_labelled"]).select(
-        rows.filled(docs[text_col]).alias("text"), known["toxic"])
-    sizes = known.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")).first()
+    whole = all(isinstance(table.schema[id_col].dataType, T.IntegralType) for table in (docs, labels))
+    sizes = known.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"),
+                      F.count_distinct(F.bitmap_bucket_number("_labelled") if whole else F.lit(0)).alias("ranges")).first()
+    joined = _joined_by_bitmaps if whole and sizes["ranges"] <= MAX_BITMAPS else _joined_by_id
+    texts = joined(docs, known, id_col).select(rows.filled(docs[text_col]).alias("text"), "toxic")
     found = workspace.stored(
         texts.mapInPandas(_evidence, "word string, toxic boolean, around string")
         .groupBy("word", "toxic", F.xxhash64("around").alias("around")).agg(F.lit(1).alias("one"))
