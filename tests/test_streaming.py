@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators import analytics
-from hirescope.sources.tables import read_raw
-from hirescope.streaming import sightings
+from hirescope.sources.tables import FEED_SOURCE, SEARCH_SOURCE, read_raw, read_rules
+from hirescope.streaming import refresh, sightings
 from tests.helpers import spark_rows
 
 
@@ -30,3 +31,27 @@ def test_stream_first_seen_equal_batch(spark, sf0001, scratch_dir):
               .agg(F.min("day").alias("first_seen"), F.count(F.lit(1)).alias("sightings"))
               .withColumnRenamed("job_key", "job_id"))
     assert spark_rows(streamed) == spark_rows(counts, streamed.columns)
+
+
+@pytest.mark.parametrize("source", ["listing_stream", "landing_stream"])
+def test_refresh_reads_a_micro_batch_once(spark, sf0001, scratch_dir, monkeypatch, source):
+    read, stream = spark.sparkContext.accumulator(0), getattr(refresh, source)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counting_stream(*args):
+        rows = stream(*args)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(refresh, source, counting_stream)
+    raw, rules, root = read_raw(spark, sf0001), read_rules(spark, sf0001), f"{scratch_dir}/read-once-{source}"
+    if source == "listing_stream":
+        refresh.stream_refresh(spark, f"{sf0001}/raw_feed.parquet", f"{sf0001}/raw_search.parquet", rules, root)
+    else:
+        for folder, rows in ((FEED_SOURCE, raw.feed), (SEARCH_SOURCE, raw.search)):
+            rows.write.option("ignoreNullFields", "false").json(f"{root}/files/{folder}")
+        refresh.stream_landing(spark, f"{root}/files", rules, root)
+    assert read.value == raw.feed.count() + raw.search.count()
