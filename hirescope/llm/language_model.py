@@ -26,6 +26,7 @@ from math import isqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,11 +178,17 @@ def train(network: Network, noise: np.ndarray, triples: np.ndarray, counts: np.n
 def _trained(network: Network, noise: np.ndarray, seed: int) -> Callable:
     top, start = network.top, network.values
 
-    def trained(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("triple")
+    def trained(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Copied, so that no batch stays in memory: a shard has millions of triples.
+        parts = [(np.array(batch["triple"]), np.array(batch["n"])) for batch in shard]
+        triples, counts = map(np.concatenate, zip(*parts))
+        del parts
+        order = np.argsort(triples)
+        triples, counts = triples[order], counts[order]
+        del order
         own = Network(top, start.copy())
-        train(own, noise, shard["triple"].to_numpy(), shard["n"].to_numpy(), seed)
-        return pd.DataFrame({"weights": [own.values], "n": [float(shard["n"].sum())]})
+        train(own, noise, triples, counts, seed)
+        yield pa.RecordBatch.from_pydict({"weights": [own.values], "n": [float(counts.sum())]})
 
     return trained
 
@@ -201,7 +208,7 @@ def fit(training: DataFrame, top: np.ndarray, mass: np.ndarray, tokens: int) ->
         training.mapInPandas(_triples(top, -(-tokens // SHARD_TOKENS) or 1), "shard long, triple long, n long")
         .groupBy("shard", "triple").agg(F.sum("n").alias("n")), "triples")
     for number in range(PASSES):
-        weights = (triples.groupBy("shard").applyInPandas(_trained(network, noise, number), "weights array<double>, n double")
+        weights = (triples.groupBy("shard").applyInArrow(_trained(network, noise, number), "weights array<double>, n double")
                    .select(F.posexplode("weights").alias("at", "weight"), "n")
                    .groupBy("at").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight"))).toArrow()
         if weights.num_rows:
